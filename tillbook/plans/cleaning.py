@@ -159,14 +159,14 @@ def null_tokens_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_customer_orders_at(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the pizza rows and store them as the ``customer_orders_clean`` table."""
-    store = TableStore.shared(spark, "delivery")
+    store = TableStore.shared(spark, "delivery", folder)
     return store.replace("customer_orders_clean",
                          clean_customer_orders(SourceTables(spark, folder).customer_orders))
 
 
 def clean_runner_orders_at(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the courier records and store them as the ``runner_orders_clean`` table."""
-    store = TableStore.shared(spark, "delivery")
+    store = TableStore.shared(spark, "delivery", folder)
     return store.replace("runner_orders_clean",
                          clean_runner_orders(SourceTables(spark, folder).runner_orders))
 

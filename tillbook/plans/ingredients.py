@@ -21,12 +21,20 @@ from tillbook.plans.cleaning import delivered_orders, recipe_lists, with_clean_c
 from tillbook.sources import SourceTables
 
 
+_NAMES = "_topping_names"
+
+
 def topping_map(pizza_toppings: DataFrame) -> Column:
     """``map<bigint,string>`` from topping id to name, as a scalar subquery column."""
     entries = F.collect_list(F.struct("topping_id", "topping_name"))
     return pizza_toppings.agg(F.map_from_entries(entries)).scalar()
 
 
+def with_topping_names(df: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """``df`` with the topping map attached as a column for use inside array lambdas."""
+    return df.withColumn(_NAMES, topping_map(pizza_toppings))
+
+
 def _names(ids: Column, names: Column) -> Column:
     """Topping names of ``ids`` in list order; ids without a name are dropped."""
     return F.filter(F.transform(ids, lambda i: F.element_at(names, i)), lambda n: n.isNotNull())
@@ -48,9 +56,9 @@ def _ingredient_ids(recipe: Column, exclusions: Column, extras: Column) -> Colum
 def standard_list(pizza_names: DataFrame, pizza_recipes: DataFrame,
                   pizza_toppings: DataFrame) -> DataFrame:
     """Each recipe's distinct topping names, alphabetical and joined by ``', '``."""
-    names = topping_map(pizza_toppings)
-    listed = F.array_distinct(_names(F.col("recipe"), names))
-    return (pizza_names.join(recipe_lists(pizza_recipes), "pizza_id", "inner")
+    listed = F.array_distinct(_names(F.col("recipe"), F.col(_NAMES)))
+    joined = pizza_names.join(recipe_lists(pizza_recipes), "pizza_id", "inner")
+    return (with_topping_names(joined, pizza_toppings)
             .select("pizza_name", F.array_join(_sorted_names(listed), ", ").alias("ingredients")))
 
 
@@ -83,7 +91,7 @@ def order_label(customer_orders: DataFrame, pizza_names: DataFrame,
     A part is appended only when it names at least one topping; the label is
     null when the pizza has no name.
     """
-    names = topping_map(pizza_toppings)
+    names = F.col(_NAMES)
     excl = _names(id_list(F.col("exclusions")), names)
     extra = _names(id_list(F.col("extras")), names)
 
@@ -92,7 +100,7 @@ def order_label(customer_orders: DataFrame, pizza_names: DataFrame,
 
     label = F.when(F.col("pizza_name").isNotNull(),
                    F.concat(F.col("pizza_name"), part(" - Exclude ", excl), part(" - Extra ", extra)))
-    return (customer_orders.join(pizza_names, "pizza_id", "left")
+    return (with_topping_names(customer_orders.join(pizza_names, "pizza_id", "left"), pizza_toppings)
             .select("order_id", "pizza_id", label.alias("order_item")))
 
 
@@ -104,7 +112,7 @@ def order_list(customer_orders: DataFrame, pizza_names: DataFrame, pizza_recipes
     extra, so an extra on a recipe topping shows as ``2x``. Null when the pizza
     has no name.
     """
-    names = topping_map(pizza_toppings)
+    names = F.col(_NAMES)
     ids = F.filter(_ingredient_ids(F.col("recipe"), id_list(F.col("exclusions")),
                                    id_list(F.col("extras"))),
                    lambda i: F.element_at(names, i).isNotNull())
@@ -118,8 +126,9 @@ def order_list(customer_orders: DataFrame, pizza_names: DataFrame, pizza_recipes
                                      .otherwise(s["n"]))
     listing = F.when(F.col("pizza_name").isNotNull(),
                      F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(entries, ", ")))
-    return (customer_orders.join(pizza_names, "pizza_id", "left")
-            .join(recipe_lists(pizza_recipes), "pizza_id", "left")
+    joined = (customer_orders.join(pizza_names, "pizza_id", "left")
+              .join(recipe_lists(pizza_recipes), "pizza_id", "left"))
+    return (with_topping_names(joined, pizza_toppings)
             .select("order_id", "pizza_id", listing.alias("ingredient_list")))
 
 

@@ -102,20 +102,20 @@ WHERE c.pickup_time IS NOT NULL
 def ratings_table_at(spark: SparkSession, folder: str) -> DataFrame:
     """Build the ratings table from the raw events and store it, replacing earlier contents."""
     t = SourceTables(spark, folder)
-    store = TableStore.shared(spark, "delivery")
+    store = TableStore.shared(spark, "delivery", folder)
     return store.replace("ratings", latest_valid_ratings(t.ratings, t.runner_orders))
 
 
 def rejects_at(spark: SparkSession, folder: str) -> DataFrame:
     """Write rejected rating events to the ``ratings_rejects`` quarantine table."""
     t = SourceTables(spark, folder)
-    store = TableStore.shared(spark, "delivery")
+    store = TableStore.shared(spark, "delivery", folder)
     return store.replace("ratings_rejects", rejects(t.ratings, t.runner_orders))
 
 
 def delivery_report_at(spark: SparkSession, folder: str) -> DataFrame:
     """Write the delivery report table and return it."""
     t = SourceTables(spark, folder)
-    store = TableStore.shared(spark, "delivery")
+    store = TableStore.shared(spark, "delivery", folder)
     return store.replace("delivery_report",
                          delivery_report(t.customer_orders, t.runner_orders, t.ratings))

@@ -8,6 +8,7 @@ rows.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.errors import AnalysisException
@@ -58,9 +59,16 @@ class TableStore:
         self.root = root.rstrip("/")
 
     @classmethod
-    def shared(cls, spark: SparkSession, name: str) -> "TableStore":
-        """A store in the session's shared folder."""
-        return cls(spark, shared_folder(spark, "tables", name))
+    def shared(cls, spark: SparkSession, name: str, source: str | None = None) -> "TableStore":
+        """A store in the session's shared folder.
+
+        With ``source`` (the folder the inputs come from) the store is kept apart
+        per source, so jobs over different inputs never share stored tables.
+        """
+        parts = ["tables", name]
+        if source is not None:
+            parts.append(hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16])
+        return cls(spark, shared_folder(spark, *parts))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

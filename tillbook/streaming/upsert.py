@@ -1,0 +1,47 @@
+"""A keyed table updated in place by streaming micro-batches.
+
+Each micro-batch writes only the rows it changed into its own partition,
+``epoch=<batch id>``, replacing that partition if the batch is replayed after
+a failure; the table's current contents are the newest row of every key. This
+is a merge-on-read table over plain Parquet: writes cost the size of the
+update and replays are idempotent. Reading the current contents is one
+grouped ``max_by`` with partial aggregation.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+class UpsertTable:
+    """Rows keyed by ``key`` columns; the newest write of a key wins."""
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.schema = schema
+
+    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """Store the changed rows of one micro-batch; a replay of the batch replaces them."""
+        (batch.select(*self.schema.fieldNames())
+              .write.mode("overwrite").parquet(f"{self.root}/epoch={epoch_id}"))
+
+    def _versions(self) -> DataFrame:
+        stored = StructType(list(self.schema.fields) + [StructField("epoch", LongType(), True)])
+        try:
+            return self.spark.read.schema(stored).parquet(self.root)
+        except AnalysisException:
+            return self.spark.createDataFrame([], stored)
+
+    def current(self) -> DataFrame:
+        """The newest row of every key."""
+        values = [c for c in self.schema.fieldNames() if c not in self.key]
+        latest = (self._versions().groupBy(*self.key)
+                  .agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_row")))
+        return latest.select(*self.key, *[F.col("_row")[c].alias(c) for c in values])
