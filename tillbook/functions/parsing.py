@@ -19,6 +19,9 @@ _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _KM = r"(?i)^([0-9]+(?:\.[0-9]+)?)(?:\s*km)?$"
 _MINUTES = r"(?i)^([0-9]+)(?:\s*(?:minutes|minute|mins|min))?$"
 _DIGITS = r"^[0-9]+$"
+# One digit-only piece of a comma separated list, with the white space around it.
+_LIST_ID = r"(?:^|,)\s*([0-9]+)\s*(?=,|$)"
+_WELL_FORMED_LIST = r"^\s*[0-9]+\s*(?:,\s*[0-9]+\s*)*$"
 
 
 def id_list(c: Column) -> Column:
@@ -27,16 +30,18 @@ def id_list(c: Column) -> Column:
     Pieces are trimmed; a piece made only of the digits 0-9 becomes an id and
     anything else is dropped, so every missing-value spelling gives ``[]``.
     Order and repeats are kept. The result is never null.
+
+    One regular expression extracts the digit-only pieces, so no per-element
+    lambda runs; an id too large for ``bigint`` is dropped.
     """
-    pieces = F.transform(F.split(c, ","), strip_space)
-    digits = F.filter(pieces, lambda p: p.rlike(_DIGITS))
-    ids = F.filter(F.transform(digits, lambda p: p.try_cast("bigint")), lambda i: i.isNotNull())
+    digits = F.regexp_extract_all(c, F.lit(_LIST_ID), 1)
+    ids = F.array_compact(digits.try_cast("array<bigint>"))
     return F.coalesce(ids, F.array().cast("array<bigint>"))
 
 
 def id_list_well_formed(c: Column) -> Column:
     """True when every comma piece of ``c``, trimmed, is made of digits."""
-    return F.forall(F.split(c, ","), lambda p: strip_space(p).rlike(_DIGITS))
+    return c.rlike(_WELL_FORMED_LIST)
 
 
 def pickup_timestamp(c: Column) -> Column:

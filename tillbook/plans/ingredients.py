@@ -104,6 +104,15 @@ def order_label(customer_orders: DataFrame, pizza_names: DataFrame,
             .select("order_id", "pizza_id", label.alias("order_item")))
 
 
+def _named_items(ids: Column, names: Column) -> Column:
+    """``(lower name, name, id)`` structs of the ids that have a topping name, in list order."""
+    def item(i: Column) -> Column:
+        return F.struct(F.lower(F.element_at(names, i)).alias("k"), F.element_at(names, i).alias("n"),
+                        i.alias("id"))
+
+    return F.filter(F.transform(ids, item), lambda s: s["n"].isNotNull())
+
+
 def order_list(customer_orders: DataFrame, pizza_names: DataFrame, pizza_recipes: DataFrame,
                pizza_toppings: DataFrame) -> DataFrame:
     """``Name: 2xa, b, c`` for every pizza row: its ingredients, alphabetical, counted.
@@ -111,25 +120,42 @@ def order_list(customer_orders: DataFrame, pizza_names: DataFrame, pizza_recipes
     Ingredients are the recipe's distinct toppings minus exclusions plus each
     extra, so an extra on a recipe topping shows as ``2x``. Null when the pizza
     has no name.
+
+    Each pizza's recipe is named, sorted and listed once, on the pizza
+    dimension; a row without changes takes that listing as it is. Other rows
+    remove their exclusions from the sorted recipe and merge in their named
+    extras; only rows with extras need counting. Intermediate arrays are kept
+    as columns so nested lambdas read them instead of recomputing them.
     """
-    names = F.col(_NAMES)
-    ids = F.filter(_ingredient_ids(F.col("recipe"), id_list(F.col("exclusions")),
-                                   id_list(F.col("extras"))),
-                   lambda i: F.element_at(names, i).isNotNull())
-    counted = F.transform(
-        F.array_distinct(ids),
-        lambda i: F.struct(F.lower(F.element_at(names, i)).alias("k"),
-                           F.element_at(names, i).alias("n"), i.alias("id"),
-                           F.size(F.filter(ids, lambda j: j == i)).alias("c")))
-    entries = F.transform(F.array_sort(counted),
-                          lambda s: F.when(s["c"] >= 2, F.concat(s["c"].cast("string"), F.lit("x"), s["n"]))
-                                     .otherwise(s["n"]))
-    listing = F.when(F.col("pizza_name").isNotNull(),
-                     F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(entries, ", ")))
-    joined = (customer_orders.join(pizza_names, "pizza_id", "left")
-              .join(recipe_lists(pizza_recipes), "pizza_id", "left"))
-    return (with_topping_names(joined, pizza_toppings)
-            .select("order_id", "pizza_id", listing.alias("ingredient_list")))
+    empty = F.array().cast("array<bigint>")
+    base = F.array_sort(_named_items(F.array_distinct(F.coalesce("recipe", empty)), F.col(_NAMES)))
+    dims = (with_topping_names(pizza_names.join(recipe_lists(pizza_recipes), "pizza_id", "left"),
+                               pizza_toppings)
+            .select("pizza_id", "pizza_name", base.alias("_base"))
+            .withColumn("_plain", F.array_join(F.transform("_base", lambda e: e["n"]), ", ")))
+    rows = (with_topping_names(customer_orders.join(dims, "pizza_id", "left"), pizza_toppings)
+            .select("order_id", "pizza_id", "pizza_name", "_base", "_plain", F.col(_NAMES),
+                    id_list(F.col("exclusions")).alias("_excl"), id_list(F.col("extras")).alias("_extra")))
+    changed = (F.size("_excl") > 0) | (F.size("_extra") > 0)
+    kept = F.filter("_base", lambda e: ~F.array_contains(F.col("_excl"), e["id"]))
+    rows = rows.withColumn(
+        "_all", F.when(changed & F.col("pizza_name").isNotNull(),
+                       F.array_sort(F.concat(kept, _named_items(F.col("_extra"), F.col(_NAMES))))))
+    items = F.col("_all")
+
+    def occurrences(e: Column) -> Column:
+        return F.size(F.filter(items, lambda x: x["id"] == e["id"]))
+
+    counted = F.transform(F.array_distinct(items),
+                          lambda e: F.when(occurrences(e) >= 2,
+                                           F.concat(occurrences(e).cast("string"), F.lit("x"), e["n"]))
+                                     .otherwise(e["n"]))
+    names_only = F.transform(items, lambda e: e["n"])
+    listed = (F.when(items.isNull(), F.col("_plain"))
+              .when(F.size("_extra") > 0, F.array_join(counted, ", "))
+              .otherwise(F.array_join(names_only, ", ")))
+    listing = F.when(F.col("pizza_name").isNotNull(), F.concat(F.col("pizza_name"), F.lit(": "), listed))
+    return rows.select("order_id", "pizza_id", listing.alias("ingredient_list"))
 
 
 # --- usage ------------------------------------------------------------------------------

@@ -50,3 +50,14 @@ SCHEMAS: dict[str, StructType] = {
 LOYALTY_TABLES = ("purchases", "menu", "members")
 DELIVERY_TABLES = ("customer_orders", "runner_orders", "runners", "pizza_names",
                    "pizza_recipes", "pizza_toppings", "pizza_prices", "ratings")
+
+# Tables that grow with the business, each with columns that spread its rows
+# evenly; the other tables are small fixed dimensions.
+GROWING_TABLES = {
+    "purchases": ("customer_id", "order_date"),
+    "members": ("customer_id",),
+    "customer_orders": ("order_id",),
+    "runner_orders": ("order_id",),
+    "runners": ("runner_id",),
+    "ratings": ("rating_id",),
+}

@@ -10,25 +10,51 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.schemas import SCHEMAS
+from tillbook.sources.schemas import GROWING_TABLES, SCHEMAS
+
+
+def spread(df: DataFrame, keys: Sequence[str], min_partitions: int | None = None) -> DataFrame:
+    """``df``, hash partitioned on ``keys`` when its scan has fewer partitions than the cluster's cores.
+
+    A file written as one unsplittable row group is read by a single task, and
+    so is all the per-row parsing before the first shuffle. When the scan
+    already has enough splits, as large inputs do, ``df`` is returned as is
+    and no shuffle is added. Hash partitioning needs no sort to be repeatable
+    when a task is retried.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted, *keys)
 
 
 class SourceTables:
-    """The raw tables of one folder, each read as ``<folder>/<name>.parquet``."""
+    """The raw tables of one folder, each read as ``<folder>/<name>.parquet``.
+
+    Growing fact tables are spread over the cluster's cores when their files
+    give too few read splits; fixed-size dimensions are read as they are.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, spread_facts: bool | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        if spread_facts is None:
+            spread_facts = spark.conf.get("tillbook.spreadFacts", "true").lower() == "true"
+        self.spread_facts = spread_facts
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if self.spread_facts and name in GROWING_TABLES:
+            df = spread(df, GROWING_TABLES[name])
+        return df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
