@@ -5,7 +5,6 @@ from __future__ import annotations
 import decimal
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -24,31 +23,48 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, places: int):
-    if v is None:
-        return None
+def _exact(v):
+    """The part of a value compared exactly: everything but floating-point numbers."""
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places)
+        return "<float>"
     if isinstance(v, decimal.Decimal):
-        return round(float(v), places)
+        return v.normalize()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
+        return tuple(_exact(x) for x in v)
     return v
 
 
-def normalise(rows, places: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, places) for v in row) for row in rows)
+def _floats(row) -> tuple:
+    return tuple(v for v in row if isinstance(v, float))
 
 
-def assert_same_rows(spark_df, folder: str, sql: str, places: int = 6) -> None:
+def _close(a: tuple, b: tuple, rel: float) -> bool:
+    for x, y in zip(a, b):
+        if math.isnan(x) or math.isnan(y):
+            if not (math.isnan(x) and math.isnan(y)):
+                return False
+        elif not math.isclose(x, y, rel_tol=rel, abs_tol=1e-9):
+            return False
+    return True
+
+
+def assert_same_rows(spark_df, folder: str, sql: str, rel: float = 1e-9) -> None:
+    """Same columns and the same multiset of rows; floats may differ by ``rel``."""
     cols, expected = duckdb_rows(folder, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
-    g, e = normalise(got, places), normalise(expected, places)
-    if g != e:
-        missing = list((e - g).items())[:5]
-        extra = list((g - e).items())[:5]
-        raise AssertionError(f"rows differ: {len(got)} vs {len(expected)}; "
-                             f"missing {missing}; unexpected {extra}")
+    assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
+    buckets: dict = {}
+    for row in expected:
+        buckets.setdefault(tuple(_exact(v) for v in row), []).append(_floats(row))
+    for row in got:
+        key = tuple(_exact(v) for v in row)
+        candidates = buckets.get(key)
+        assert candidates, f"unexpected row {row}"
+        floats = _floats(row)
+        for i, other in enumerate(candidates):
+            if _close(floats, other, rel):
+                candidates.pop(i)
+                break
+        else:
+            raise AssertionError(f"no row close to {row}; nearest expected {candidates[:3]}")
