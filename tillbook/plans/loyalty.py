@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators import dense_rank_of_value, nearest_per_key, top_with_ties
@@ -223,26 +223,27 @@ FROM before b JOIN lasts l ON b.customer_id = l.customer_id AND b.order_date = l
 """
 
 
-def _pre_join(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
-    return (priced_purchases(purchases, menu)
-            .join(enrolled_members(members), "customer_id", "inner")
-            .filter(F.col("order_date") < F.col("join_date")))
-
-
 def pre_join_rank_matches(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Pre-join purchases whose date rank equals the highest rank of any member.
 
-    Within each member, pre-join purchases are dense-ranked by date (first date
+    Within each member, pre-join purchase dates are dense-ranked (first date
     1). The set of every member's highest rank is matched against the ranks of
     all members, so a row qualifies when its rank is some member's last rank.
-    The rank set is bounded by the number of distinct dates and travels as one
-    array value.
+
+    Ranks are computed on the distinct (member, date) pairs, and the rank set,
+    bounded by the number of distinct dates, travels as one array value; the
+    purchase rows are then matched on member and date.
     """
-    ranked = dense_rank_of_value(_pre_join(purchases, members, menu), ["customer_id"],
-                                 "order_date", "visit_rank")
+    priced = priced_purchases(purchases, menu)
+    days = (priced.select("customer_id", "order_date").distinct()
+            .join(enrolled_members(members), "customer_id", "inner")
+            .filter(F.col("order_date") < F.col("join_date"))
+            .select("customer_id", "order_date"))
+    ranked = dense_rank_of_value(days, ["customer_id"], "order_date", "visit_rank")
     last_ranks = (ranked.groupBy("customer_id").agg(F.max("visit_rank").alias("visit_rank"))
                         .agg(F.collect_set("visit_rank")).scalar())
-    return (ranked.filter(F.array_contains(last_ranks, F.col("visit_rank")))
+    matching = ranked.filter(F.array_contains(last_ranks, F.col("visit_rank")))
+    return (priced.join(matching, ["customer_id", "order_date"], "left_semi")
                   .select("customer_id", "product_name", "order_date"))
 
 
@@ -399,6 +400,30 @@ GROUP BY p.customer_id
 """
 
 
+# --- visit rhythm -----------------------------------------------------------------------
+
+def visit_gaps(purchases: DataFrame) -> DataFrame:
+    """Per customer: visit days, and the mean and longest gap in days between consecutive visits.
+
+    Gaps are taken between distinct purchase dates, so the window runs over at
+    most one row per customer and day. Both gap figures are null for a single visit.
+    """
+    days = purchases.select("customer_id", F.to_date("order_date").alias("day")).distinct()
+    w = Window.partitionBy("customer_id").orderBy("day")
+    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(w)))
+    return (gaps.groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("visits"), F.avg("gap").alias("avg_gap_days"),
+                 F.max("gap").alias("longest_gap_days")))
+
+
+VISIT_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, CAST(order_date AS DATE) AS day FROM purchases),
+     g AS (SELECT customer_id, day - LAG(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap FROM d)
+SELECT customer_id, COUNT(*) AS visits, AVG(gap) AS avg_gap_days, CAST(MAX(gap) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY customer_id
+"""
+
+
 # --- dashboards -------------------------------------------------------------------------
 
 def customer_summary(purchases: DataFrame, menu: DataFrame, members: DataFrame,
@@ -520,6 +545,10 @@ def promo_points_at(spark: SparkSession, folder: str) -> DataFrame:
     return promo_points(t.purchases, t.members, t.menu)
 
 
+def visit_gaps_at(spark: SparkSession, folder: str) -> DataFrame:
+    return visit_gaps(SourceTables(spark, folder).purchases)
+
+
 def customer_summary_at(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
     return customer_summary(t.purchases, t.menu, t.members)

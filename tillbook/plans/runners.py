@@ -142,14 +142,16 @@ def delivery_speeds(runner_orders: DataFrame) -> DataFrame:
     """Delivered orders with parsed distance and a positive duration, with ``speed_kmh``.
 
     Each delivery also gets its ``position`` among the courier's deliveries
-    (ordered by pickup time, then order id) and the ``previous`` speed.
+    (ordered by pickup time, then order id) and the ``previous`` speed,
+    numbered within clock hours of pickup so a busy courier is split by hour.
     """
     speeds = (delivered_orders(runner_orders)
               .filter(F.col("distance_km").isNotNull() & (F.col("duration_min") > 0))
               .withColumn("speed_kmh",
                           F.col("distance_km").cast("double") * 60.0 / F.col("duration_min"))
-              .withColumn("pickup_day", F.to_date("pickup_time")))
-    return ordered_steps(speeds, "runner_id", "pickup_day", ["pickup_time", "order_id"], "speed_kmh")
+              .withColumn("pickup_hour", F.date_trunc("hour", "pickup_time")))
+    return (ordered_steps(speeds, "runner_id", "pickup_hour", ["pickup_time", "order_id"], "speed_kmh")
+            .drop("pickup_hour"))
 
 
 def speed(runner_orders: DataFrame) -> DataFrame:
@@ -168,6 +170,34 @@ def speed_trend(runner_orders: DataFrame) -> DataFrame:
                  fit["slope"].alias("slope_kmh_per_delivery")))
 
 
+# --- cancellations ----------------------------------------------------------------------
+
+def cancellations(runner_orders: DataFrame) -> DataFrame:
+    """Per courier and cancellation reason: cancelled orders and their share of assigned orders.
+
+    Reasons are normalised as in the cleaned courier records; records without a
+    reason are not cancelled. A cancelled record with a parsable pickup time
+    still counts as cancelled here.
+    """
+    clean = clean_runner_orders(runner_orders)
+    assigned = clean.groupBy("runner_id").agg(F.count(F.lit(1)).alias("assigned"))
+    cancelled = (clean.filter(F.col("cancellation").isNotNull())
+                 .groupBy("runner_id", "cancellation").agg(F.count(F.lit(1)).alias("cancelled")))
+    return (cancelled.join(assigned, "runner_id", "inner")
+            .withColumn("cancelled_pct", F.lit(100.0) * F.col("cancelled") / F.col("assigned"))
+            .select("runner_id", "cancellation", "cancelled", "assigned", "cancelled_pct"))
+
+
+CANCELLATIONS_SQL = with_clean_courier_view("""
+WITH a AS (SELECT runner_id, COUNT(*) AS assigned FROM clean_runner_orders GROUP BY runner_id)
+SELECT c.runner_id, c.cancellation, COUNT(*) AS cancelled, a.assigned,
+       100.0 * COUNT(*) / a.assigned AS cancelled_pct
+FROM clean_runner_orders c JOIN a ON c.runner_id = a.runner_id
+WHERE c.cancellation IS NOT NULL
+GROUP BY c.runner_id, c.cancellation, a.assigned
+""")
+
+
 # --- scorecard --------------------------------------------------------------------------
 
 def scorecard(runners: DataFrame, runner_orders: DataFrame, customer_orders: DataFrame,
@@ -329,6 +359,10 @@ def speed_trend_at(spark: SparkSession, folder: str) -> DataFrame:
     return speed_trend(SourceTables(spark, folder).runner_orders)
 
 
+def cancellations_at(spark: SparkSession, folder: str) -> DataFrame:
+    return cancellations(SourceTables(spark, folder).runner_orders)
+
+
 def scorecard_at(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
     return scorecard(t.runners, t.runner_orders, t.customer_orders, t.ratings)
