@@ -12,6 +12,15 @@ from tests import bruteforce as bf
 from tillbook.plans import delivery, ingredients, quality, runners
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_root):
+    import os
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} folder")
+    return path
+
+
 @pytest.fixture(scope="module")
 def frames(sf001):
     names = ["customer_orders", "runner_orders", "pizza_names", "pizza_recipes", "pizza_toppings",
