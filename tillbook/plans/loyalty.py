@@ -47,7 +47,8 @@ def _multiplier(multipliers: dict[str, int]) -> F.Column:
     return out
 
 
-def _points(rate: int, multipliers: dict[str, int]) -> F.Column:
+def points_earned(rate: int, multipliers: dict[str, int]) -> F.Column:
+    """Points of one priced purchase row: price times ``rate`` times its product multiplier."""
     return F.col("price").cast("long") * F.lit(rate) * _multiplier(multipliers)
 
 
@@ -325,7 +326,7 @@ def points(purchases: DataFrame, menu: DataFrame, rate: int = POINTS_PER_UNIT,
     """Points per customer: ``rate`` per unit spent, times a product's multiplier."""
     mult = PRODUCT_MULTIPLIERS if multipliers is None else multipliers
     return (priced_purchases(purchases, menu)
-            .groupBy("customer_id").agg(F.sum(_points(rate, mult)).alias("total_points")))
+            .groupBy("customer_id").agg(F.sum(points_earned(rate, mult)).alias("total_points")))
 
 
 POINTS_SQL = """
@@ -432,7 +433,7 @@ def customer_summary(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     mult = PRODUCT_MULTIPLIERS if multipliers is None else multipliers
     rows = purchases.join(menu.select("product_id", "product_name", "price"), "product_id", "left")
     daily = (rows.groupBy("customer_id", "order_date")
-                 .agg(F.sum("price").alias("amount"), F.sum(_points(rate, mult)).alias("points")))
+                 .agg(F.sum("price").alias("amount"), F.sum(points_earned(rate, mult)).alias("points")))
     per_customer = (daily.groupBy("customer_id")
                          .agg(F.count(F.lit(1)).alias("days_visited"),
                               F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total_amount"),
