@@ -18,6 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.sources.schemas import GROWING_TABLES, SCHEMAS
 
 
+def needs_spread(df: DataFrame, min_partitions: int | None = None) -> bool:
+    """True when the scan of ``df`` has fewer partitions than the cluster's default parallelism."""
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.rdd.getNumPartitions() < wanted
+
+
 def spread(df: DataFrame, keys: Sequence[str], min_partitions: int | None = None) -> DataFrame:
     """``df``, hash partitioned on ``keys`` when its scan has fewer partitions than the cluster's cores.
 
@@ -27,10 +33,9 @@ def spread(df: DataFrame, keys: Sequence[str], min_partitions: int | None = None
     and no shuffle is added. Hash partitioning needs no sort to be repeatable
     when a task is retried.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    if not needs_spread(df, min_partitions):
         return df
-    return df.repartition(wanted, *keys)
+    return df.repartition(min_partitions or df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 class SourceTables:
@@ -46,15 +51,20 @@ class SourceTables:
         if spread_facts is None:
             spread_facts = spark.conf.get("tillbook.spreadFacts", "true").lower() == "true"
         self.spread_facts = spread_facts
+        self._spread: dict[str, bool] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        if self.spread_facts and name in GROWING_TABLES:
-            df = spread(df, GROWING_TABLES[name])
-        return df
+        if not (self.spread_facts and name in GROWING_TABLES):
+            return df
+        if name not in self._spread:
+            self._spread[name] = needs_spread(df)
+        if not self._spread[name]:
+            return df
+        return df.repartition(self.spark.sparkContext.defaultParallelism, *GROWING_TABLES[name])
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
