@@ -129,6 +129,22 @@ FROM pieces WHERE regexp_full_match(piece, '[0-9]+')
 """
 
 
+# A list text parsed into its digit-only pieces as BIGINT ids, in DuckDB SQL.
+def duckdb_id_list(column: str) -> str:
+    """DuckDB expression parsing ``column`` as ``id_list`` does."""
+    return ("list_filter(list_transform(list_filter(list_transform(string_split(coalesce("
+            f"{column}, ''), ','), lambda x: trim(x, E' \\t\\n\\r\\x0b\\x0c')), "
+            "lambda x: regexp_full_match(x, '[0-9]+')), lambda x: TRY_CAST(x AS BIGINT)), "
+            "lambda x: x IS NOT NULL)")
+
+
+CLEAN_CUSTOMER_ORDERS_SQL = f"""
+SELECT order_id, customer_id, pizza_id, {duckdb_id_list('exclusions')} AS exclusions,
+       {duckdb_id_list('extras')} AS extras, order_time
+FROM customer_orders
+"""
+
+
 def with_clean_courier_view(sql: str) -> str:
     """Prefix ``sql`` with the cleaned courier records as a CTE named ``clean_runner_orders``."""
     body = sql.strip()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import id_list, weekday_name
-from tillbook.plans.cleaning import clean_runner_orders
+from tillbook.plans.cleaning import clean_runner_orders, duckdb_id_list, with_clean_courier_view
 from tillbook.sources import SourceTables
 
 _EMPTY_TEXT = ("null", "")
@@ -362,6 +362,46 @@ def daily_customers_estimate(customer_orders: DataFrame, rsd: float = 0.01) -> D
                  F.count(F.lit(1)).alias("pizzas")))
 
 
+# --- the cleaned questions in DuckDB SQL -------------------------------------------------
+
+_CHANGED = f"(len({duckdb_id_list('c.exclusions')}) > 0 OR len({duckdb_id_list('c.extras')}) > 0)"
+
+CHANGE_SUMMARY_CLEAN_SQL = with_clean_courier_view(f"""
+SELECT c.customer_id,
+       COUNT(CASE WHEN r.pickup_time IS NOT NULL AND NOT {_CHANGED} THEN 1 END) AS unchanged_pizzas,
+       COUNT(CASE WHEN r.pickup_time IS NOT NULL AND {_CHANGED} THEN 1 END) AS changed_pizzas
+FROM customer_orders c LEFT JOIN clean_runner_orders r ON c.order_id = r.order_id
+GROUP BY c.customer_id
+""")
+
+DAILY_SUMMARY_SQL = with_clean_courier_view("""
+WITH o AS (SELECT c.order_id, MIN(c.order_time) AS order_time, COUNT(*) AS pizzas, SUM(p.price) AS list_price
+           FROM customer_orders c LEFT JOIN pizza_prices p ON c.pizza_id = p.pizza_id
+           GROUP BY c.order_id)
+SELECT CAST(o.order_time AS DATE) AS order_date, COUNT(*) AS orders, CAST(SUM(o.pizzas) AS BIGINT) AS pizzas,
+       COUNT(r.pickup_time) AS delivered_orders, COUNT(r.cancellation) AS cancelled_orders,
+       CAST(COALESCE(SUM(CASE WHEN r.pickup_time IS NOT NULL THEN o.list_price END), 0) AS DECIMAL(19,2))
+         AS revenue
+FROM o LEFT JOIN clean_runner_orders r ON o.order_id = r.order_id
+GROUP BY 1
+""")
+
+CUSTOMER_PROFILE_SQL = with_clean_courier_view(f"""
+WITH o AS (SELECT c.order_id, c.customer_id, COUNT(*) AS pizzas,
+                  COUNT(CASE WHEN {_CHANGED} THEN 1 END) AS changed, SUM(p.price) AS list_price
+           FROM customer_orders c LEFT JOIN pizza_prices p ON c.pizza_id = p.pizza_id
+           GROUP BY c.order_id, c.customer_id)
+SELECT o.customer_id, COUNT(*) AS orders, CAST(SUM(o.pizzas) AS BIGINT) AS pizzas,
+       CAST(COALESCE(SUM(CASE WHEN r.pickup_time IS NOT NULL THEN o.pizzas END), 0) AS BIGINT) AS delivered_pizzas,
+       CAST(COALESCE(SUM(CASE WHEN r.pickup_time IS NOT NULL THEN o.changed END), 0) AS BIGINT) AS changed_pizzas,
+       CAST(SUM(CASE WHEN r.pickup_time IS NOT NULL THEN r.distance_km END) AS DOUBLE)
+         / COUNT(CASE WHEN r.pickup_time IS NOT NULL THEN r.distance_km END) AS avg_distance_km,
+       CAST(COALESCE(SUM(CASE WHEN r.pickup_time IS NOT NULL THEN o.list_price END), 0) AS DECIMAL(19,2)) AS spend
+FROM o LEFT JOIN clean_runner_orders r ON o.order_id = r.order_id
+GROUP BY o.customer_id
+""")
+
+
 # --- runners: read a folder of raw tables -----------------------------------------------
 
 def items_ordered_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import id_list
 from tillbook.operators import top_with_ties
-from tillbook.plans.cleaning import delivered_orders, recipe_lists, with_clean_courier_view
+from tillbook.plans.cleaning import (
+    delivered_orders,
+    duckdb_id_list,
+    recipe_lists,
+    with_clean_courier_view,
+)
 from tillbook.sources import SourceTables
 
 
@@ -251,6 +256,18 @@ FROM ing JOIN toppings_of t USING (topping_id) GROUP BY 1, t.topping_id, t.toppi
 """)
 
 
+STANDARD_LIST_SQL = """
+WITH ids AS (SELECT r.pizza_id, unnest(""" + duckdb_id_list("r.toppings") + """) AS topping_id
+             FROM pizza_recipes r),
+     named AS (SELECT DISTINCT ids.pizza_id, t.topping_name
+               FROM ids JOIN pizza_toppings t ON ids.topping_id = t.topping_id)
+SELECT n.pizza_name,
+       COALESCE((SELECT string_agg(x.topping_name, ', ' ORDER BY lower(x.topping_name), x.topping_name COLLATE "C")
+                 FROM named x WHERE x.pizza_id = n.pizza_id), '') AS ingredients
+FROM pizza_names n WHERE n.pizza_id IN (SELECT pizza_id FROM pizza_recipes)
+"""
+
+
 # --- runners: read a folder of raw tables -----------------------------------------------
 
 def standard_list_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tillbook.functions import (
     pickup_timestamp,
 )
 from tillbook.functions.missing import strip_space
+from tillbook.plans.cleaning import with_clean_courier_view
 from tillbook.sources import SourceTables
 
 
@@ -57,6 +58,35 @@ def data_quality(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFr
     return _profile(customer_orders, "customer_orders").unionByName(_profile(runner_orders, "runner_orders"))
 
 
+def _missing_sql(column: str) -> str:
+    return f"({column} IS NULL OR lower(trim({column}, E' \\t')) IN ('', 'null', 'nan', 'none', '-'))"
+
+
+def _quality_sql(table: str, column: str, source: str, parsed: str) -> str:
+    missing = _missing_sql(column)
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT(*) AS rows, "
+            f"COUNT(CASE WHEN {missing} THEN 1 END) AS missing, "
+            f"COUNT(CASE WHEN NOT {missing} AND {parsed} THEN 1 END) AS parsed, "
+            f"COUNT(CASE WHEN NOT {missing} AND NOT coalesce({parsed}, false) THEN 1 END) AS malformed "
+            f"FROM {source}")
+
+
+_LIST_OK = "regexp_full_match({c}, '\\s*[0-9]+\\s*(,\\s*[0-9]+\\s*)*')"
+_COURIERS = ("(SELECT r.pickup_time, r.distance, r.duration, r.cancellation, c.pickup_time AS p, "
+             "c.distance_km AS d, c.duration_min AS u FROM runner_orders r "
+             "JOIN clean_runner_orders c ON r.order_id = c.order_id)")
+
+DATA_QUALITY_SQL = with_clean_courier_view("\nUNION ALL\n".join([
+    _quality_sql("customer_orders", "exclusions", "customer_orders", _LIST_OK.format(c="exclusions")),
+    _quality_sql("customer_orders", "extras", "customer_orders", _LIST_OK.format(c="extras")),
+    _quality_sql("runner_orders", "pickup_time", _COURIERS, "p IS NOT NULL"),
+    _quality_sql("runner_orders", "distance", _COURIERS, "d IS NOT NULL"),
+    _quality_sql("runner_orders", "duration", _COURIERS, "u IS NOT NULL"),
+    _quality_sql("runner_orders", "cancellation", _COURIERS,
+                 "lower(trim(cancellation, E' \\t\\n\\r')) IN ('restaurant cancellation', 'customer cancellation')"),
+]))
+
+
 def data_quality_at(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
     return data_quality(t.customer_orders, t.runner_orders)
