@@ -1,4 +1,4 @@
-"""Edge cases the seed rows do not show."""
+"""Edge cases the seed rows do not show; all rows are made up for the tests."""
 
 from __future__ import annotations
 

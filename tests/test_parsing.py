@@ -1,4 +1,7 @@
-"""Parsers and calendar helpers on the dirty spellings the feeds send."""
+"""Parsers and calendar helpers on the dirty spellings the feeds send.
+
+The input values are made up for the tests, malformed on purpose.
+"""
 
 from __future__ import annotations
 

@@ -12,16 +12,22 @@ import hashlib
 import tempfile
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.schemas import GROWING_TABLES, SCHEMAS
 
 
 def needs_spread(df: DataFrame, min_partitions: int | None = None) -> bool:
-    """True when the scan of ``df`` has fewer partitions than the cluster's default parallelism."""
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.rdd.getNumPartitions() < wanted
+    """True when the scan of ``df`` has fewer partitions than the cluster's default parallelism.
+
+    Sessions without RDD access (Spark Connect) never spread.
+    """
+    try:
+        wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        return df.rdd.getNumPartitions() < wanted
+    except (AttributeError, NotImplementedError, PySparkException):
+        return False
 
 
 def spread(df: DataFrame, keys: Sequence[str], min_partitions: int | None = None) -> DataFrame:
@@ -64,7 +70,7 @@ class SourceTables:
             self._spread[name] = needs_spread(df)
         if not self._spread[name]:
             return df
-        return df.repartition(self.spark.sparkContext.defaultParallelism, *GROWING_TABLES[name])
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *GROWING_TABLES[name])
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
