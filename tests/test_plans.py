@@ -56,3 +56,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     base = sorted(runners.speed(t.runner_orders).collect())
     shuffled = sorted(runners.speed(t.runner_orders.repartition(13)).collect())
     assert base == shuffled
+
+
+WINDOWED = [runners.speed_at, runners.speed_trend_at, loyalty.purchase_ranks_at,
+            loyalty.favorite_items_at, loyalty.first_after_join_at, loyalty.visit_gaps_at]
+
+
+@pytest.mark.parametrize("job", WINDOWED, ids=[j.__name__ for j in WINDOWED])
+def test_per_key_queries_never_gather_rows_in_one_partition(spark, sf001, job):
+    assert "SinglePartition" not in plan_text(job(spark, sf001))
