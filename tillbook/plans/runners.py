@@ -138,17 +138,21 @@ def duration_quantiles(runner_orders: DataFrame, accuracy: int = 10_000) -> Data
 
 # --- speed ------------------------------------------------------------------------------
 
+def delivery_speed_rows(runner_orders: DataFrame) -> DataFrame:
+    """Delivered orders with a parsed distance and a positive duration, with ``speed_kmh``."""
+    return (delivered_orders(runner_orders)
+            .filter(F.col("distance_km").isNotNull() & (F.col("duration_min") > 0))
+            .withColumn("speed_kmh",
+                        F.col("distance_km").cast("double") * 60.0 / F.col("duration_min")))
+
+
 def delivery_speeds(runner_orders: DataFrame) -> DataFrame:
-    """Delivered orders with parsed distance and a positive duration, with ``speed_kmh``.
+    """Speed rows with each delivery's ``position`` and ``previous`` speed within its courier.
 
-    Each delivery also gets its ``position`` among the courier's deliveries
-    (ordered by pickup time, then order id) and the ``previous`` speed,
-    numbered within clock hours of pickup so a busy courier is split by hour.
+    Deliveries are ordered by pickup time, then order id, and numbered within
+    clock hours of pickup so a busy courier is split by hour.
     """
-    speeds = (delivered_orders(runner_orders)
-              .filter(F.col("distance_km").isNotNull() & (F.col("duration_min") > 0))
-              .withColumn("speed_kmh",
-                          F.col("distance_km").cast("double") * 60.0 / F.col("duration_min"))
+    speeds = (delivery_speed_rows(runner_orders)
               .withColumn("pickup_hour", F.date_trunc("hour", "pickup_time")))
     return (ordered_steps(speeds, "runner_id", "pickup_hour", ["pickup_time", "order_id"], "speed_kmh")
             .drop("pickup_hour"))
@@ -212,7 +216,7 @@ def scorecard(runners: DataFrame, runner_orders: DataFrame, customer_orders: Dat
                  F.count_if(delivered).alias("delivered"),
                  F.sum(F.when(delivered, F.col("distance_km"))).alias("total_km")))
     pickup = avg_pickup_minutes(customer_orders, runner_orders)
-    speeds = (delivery_speeds(runner_orders).groupBy("runner_id")
+    speeds = (delivery_speed_rows(runner_orders).groupBy("runner_id")
               .agg(F.avg("speed_kmh").alias("avg_speed_kmh")))
     rating = (latest_valid_ratings(ratings, runner_orders).groupBy("runner_id")
               .agg(F.avg("rating").alias("avg_rating")))
