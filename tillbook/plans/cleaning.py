@@ -87,14 +87,14 @@ def order_rollup(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFr
                           "pickup_time", "distance_km", "duration_min", "cancellation", "delivered"))
 
 
-
+# --- the same rules in DuckDB SQL -------------------------------------------------------
 
 # Courier records cleaned by the same rules as ``clean_runner_orders``, in DuckDB SQL.
 CLEAN_RUNNER_ORDERS_SQL = r"""
 WITH t AS (SELECT order_id, runner_id,
-                  upper(trim(pickup_time, E' \t\n\r')) AS p,
-                  trim(distance, E' \t\n\r') AS d,
-                  trim(duration, E' \t\n\r') AS u,
+                  upper(trim(pickup_time, E' \t\n\r\x0b\x0c')) AS p,
+                  trim(distance, E' \t\n\r\x0b\x0c') AS d,
+                  trim(duration, E' \t\n\r\x0b\x0c') AS u,
                   cancellation AS c
            FROM runner_orders)
 SELECT order_id, runner_id,
@@ -106,9 +106,9 @@ SELECT order_id, runner_id,
        CASE WHEN regexp_full_match(u, '([0-9]+)(\s*(minutes|minute|mins|min))?', 'i')
             THEN TRY_CAST(regexp_extract(u, '^([0-9]+)', 1) AS INTEGER) END AS duration_min,
        CASE WHEN c IS NULL OR lower(trim(c, E' \t')) IN ('', 'null', 'nan', 'none', '-') THEN NULL
-            WHEN lower(trim(c, E' \t\n\r')) = 'restaurant cancellation' THEN 'Restaurant Cancellation'
-            WHEN lower(trim(c, E' \t\n\r')) = 'customer cancellation' THEN 'Customer Cancellation'
-            ELSE trim(c, E' \t\n\r') END AS cancellation
+            WHEN lower(trim(c, E' \t\n\r\x0b\x0c')) = 'restaurant cancellation' THEN 'Restaurant Cancellation'
+            WHEN lower(trim(c, E' \t\n\r\x0b\x0c')) = 'customer cancellation' THEN 'Customer Cancellation'
+            ELSE trim(c, E' \t\n\r\x0b\x0c') END AS cancellation
 FROM t
 """
 
@@ -122,14 +122,13 @@ FROM runner_orders
 """
 
 RECIPE_TOPPINGS_SQL = r"""
-WITH pieces AS (SELECT pizza_id, trim(unnest(string_split(toppings, ',')), E' \t\n\r') AS piece
+WITH pieces AS (SELECT pizza_id, trim(unnest(string_split(toppings, ',')), E' \t\n\r\x0b\x0c') AS piece
                 FROM pizza_recipes)
-SELECT pizza_id, CAST(piece AS BIGINT) AS topping_id
-FROM pieces WHERE regexp_full_match(piece, '[0-9]+')
+SELECT pizza_id, TRY_CAST(piece AS BIGINT) AS topping_id
+FROM pieces WHERE regexp_full_match(piece, '[0-9]+') AND TRY_CAST(piece AS BIGINT) IS NOT NULL
 """
 
 
-# A list text parsed into its digit-only pieces as BIGINT ids, in DuckDB SQL.
 def duckdb_id_list(column: str) -> str:
     """DuckDB expression parsing ``column`` as ``id_list`` does."""
     return ("list_filter(list_transform(list_filter(list_transform(string_split(coalesce("
@@ -154,7 +153,7 @@ def with_clean_courier_view(sql: str) -> str:
     return head + "\n" + body
 
 
-ORDER_ROLLUP_SQL_BODY = """
+ORDER_ROLLUP_SQL = with_clean_courier_view("""
 WITH o AS (SELECT order_id, MIN(customer_id) AS customer_id, MIN(order_time) AS order_time,
                   COUNT(*) AS pizza_count
            FROM customer_orders GROUP BY order_id)
@@ -162,12 +161,10 @@ SELECT o.order_id, o.customer_id, o.order_time, o.pizza_count, r.runner_id,
        r.pickup_time, r.distance_km, r.duration_min, r.cancellation,
        r.pickup_time IS NOT NULL AS delivered
 FROM o LEFT JOIN clean_runner_orders r ON o.order_id = r.order_id
-"""
-ORDER_ROLLUP_SQL = with_clean_courier_view(ORDER_ROLLUP_SQL_BODY)
-
+""")
 
 
-# --- runners ----------------------------------------------------------------------------
+# --- jobs over a folder of raw tables -------------------------------------------------
 
 def null_tokens_at(spark: SparkSession, folder: str) -> DataFrame:
     return null_tokens(SourceTables(spark, folder).runner_orders)

@@ -402,7 +402,7 @@ GROUP BY o.customer_id
 """)
 
 
-# --- runners: read a folder of raw tables -----------------------------------------------
+# --- jobs over a folder of raw tables -------------------------------------------------
 
 def items_ordered_at(spark: SparkSession, folder: str) -> DataFrame:
     return items_ordered(SourceTables(spark, folder).customer_orders)

@@ -268,7 +268,7 @@ FROM pizza_names n WHERE n.pizza_id IN (SELECT pizza_id FROM pizza_recipes)
 """
 
 
-# --- runners: read a folder of raw tables -----------------------------------------------
+# --- jobs over a folder of raw tables -------------------------------------------------
 
 def standard_list_at(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)

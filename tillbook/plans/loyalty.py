@@ -465,7 +465,7 @@ def daily_customers_estimate(purchases: DataFrame, rsd: float = 0.01) -> DataFra
                           F.count(F.lit(1)).alias("purchases")))
 
 
-# --- runners: read a folder of raw tables -----------------------------------------------
+# --- jobs over a folder of raw tables -------------------------------------------------
 
 def total_spend_at(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)

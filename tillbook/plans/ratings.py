@@ -97,7 +97,7 @@ WHERE c.pickup_time IS NOT NULL
 """)
 
 
-# --- runners: build and store the tables ------------------------------------------------
+# --- jobs that build and store the tables ---------------------------------------------
 
 def ratings_table_at(spark: SparkSession, folder: str) -> DataFrame:
     """Build the ratings table from the raw events and store it, replacing earlier contents."""

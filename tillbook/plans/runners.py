@@ -309,7 +309,7 @@ FROM n GROUP BY runner_id
 """)
 
 
-# --- runners: read a folder of raw tables -----------------------------------------------
+# --- jobs over a folder of raw tables -------------------------------------------------
 
 def signup_calendar_at(spark: SparkSession, folder: str) -> DataFrame:
     return signup_calendar(SourceTables(spark, folder).runners)
