@@ -174,6 +174,28 @@ def speed_trend(runner_orders: DataFrame) -> DataFrame:
                  fit["slope"].alias("slope_kmh_per_delivery")))
 
 
+def first_delivery_vs_signup(runners: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Per courier with a delivery: registration date, first pickup and the days between.
+
+    ``days_before_signup`` is positive when the first delivery came before the
+    registration date; it is null for couriers missing from ``runners``.
+    """
+    first = (delivered_orders(runner_orders).groupBy("runner_id")
+             .agg(F.min("pickup_time").alias("first_pickup")))
+    return (first.join(runners.select("runner_id", "registration_date"), "runner_id", "left")
+            .select("runner_id", "registration_date", "first_pickup",
+                    F.datediff("registration_date", F.to_date("first_pickup")).alias("days_before_signup")))
+
+
+FIRST_DELIVERY_VS_SIGNUP_SQL = with_clean_courier_view("""
+WITH f AS (SELECT runner_id, MIN(pickup_time) AS first_pickup FROM clean_runner_orders
+           WHERE pickup_time IS NOT NULL GROUP BY runner_id)
+SELECT f.runner_id, r.registration_date, f.first_pickup,
+       CAST(r.registration_date - CAST(f.first_pickup AS DATE) AS INTEGER) AS days_before_signup
+FROM f LEFT JOIN runners r ON f.runner_id = r.runner_id
+""")
+
+
 # --- cancellations ----------------------------------------------------------------------
 
 def cancellations(runner_orders: DataFrame) -> DataFrame:
@@ -363,6 +385,11 @@ def speed_trend_at(spark: SparkSession, folder: str) -> DataFrame:
     return speed_trend(SourceTables(spark, folder).runner_orders)
 
 
+def first_delivery_vs_signup_at(spark: SparkSession, folder: str) -> DataFrame:
+    t = SourceTables(spark, folder)
+    return first_delivery_vs_signup(t.runners, t.runner_orders)
+
+
 def cancellations_at(spark: SparkSession, folder: str) -> DataFrame:
     return cancellations(SourceTables(spark, folder).runner_orders)
 
