@@ -86,6 +86,12 @@ def test_speed_and_change(t):
     assert round(got[10][1], 2) == 19.8
 
 
+def test_first_delivery_before_signup(t):
+    got = rows(runners.first_delivery_vs_signup(t["runners"], t["runner_orders"]),
+               "runner_id", "days_before_signup")
+    assert got == [(1, 366), (2, 365), (3, 366)]
+
+
 def test_signups(t):
     cal = rows(runners.signup_calendar(t["runners"]), "runner_id", "weekday", "week")
     assert cal == [(1, "Friday", 1), (2, "Sunday", 2), (3, "Friday", 2), (4, "Friday", 3)]
