@@ -152,3 +152,13 @@ def test_recipes_and_menu(spark, t, tmp_path):
     again = rows(menu.add_pizza(store, t["pizza_names"], t["pizza_recipes"], t["pizza_toppings"]))
     assert first == again and len(first) == 3
     assert first[2] == (3, "Supreme", "1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12")
+
+
+def test_existing_name_adds_nothing(spark, t, tmp_path):
+    from tillbook.sources import TableStore
+    from tillbook.sources.schemas import SCHEMAS
+    names = t["pizza_names"].unionByName(spark.createDataFrame([(7, "Supreme")], SCHEMAS["pizza_names"]))
+    store = TableStore(spark, str(tmp_path / "menu"))
+    got = rows(menu.add_pizza(store, names, t["pizza_recipes"], t["pizza_toppings"]))
+    assert got == [(1, "Meatlovers", "1, 2, 3, 4, 5, 6, 8, 10"), (2, "Vegetarian", "4, 6, 7, 9, 11, 12"),
+                   (7, "Supreme", None)]
