@@ -52,7 +52,7 @@ def test_token_files_hold_every_id_in_order(spark, odd_documents, no_documents,
     write_token_files(odd_documents, path, folder)
     files = spark.read.parquet(folder)
     assert [r.tokens for r in files.orderBy("doc_id").collect()] == ids
-    got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_index(checksums(files)).collect()}
+    got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_index(checksums(files), files.groupBy("shard").agg(F.sum("n_tokens").alias("total"))).collect()}
     starts = np.cumsum([0, *map(len, ids)])
     assert got == {i: (starts[i], len(x), zlib.crc32(np.array(x, "<u4"))) for i, x in enumerate(ids)}
     write_token_files(no_documents, path, folder := shared_folder(spark))

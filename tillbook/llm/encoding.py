@@ -11,15 +11,19 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces that a Python worker remembers; when they are as many, it starts afresh.
-CACHED_PIECES = 400_000
+#: Words that a Python worker remembers, and words with marks after them, which take less work to put together.
+#: The first ones to come are mostly the frequent ones, so they stay.
+CACHED_PIECES, CACHED_MARKED = 1_000_000, 150_000
 _CUT, _LONGER = re.compile(r" (?=\S)"), re.compile(r" (?:\s|\Z)")
+#: Latin letters that stay single letters in lower case, and marks that always part from a letter before them.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ʯ]+").fullmatch
+_MARKS = ".,;:!?*$%&#|()-"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,70 +48,83 @@ def pieces(text: str) -> list[str]:
     return _CUT.split(text) if _LONGER.search(text) else text.split(" ")
 
 
-class PieceEncoder:
+class _Letters(dict):
+    """How a tokenizer's model spells each letter."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = spelled = _spelled(self._tokenizer, chr(letter))
+        return spelled
+
+
+def _spelled(tokenizer: Tokenizer, text: str) -> str:
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+
+class PieceEncoder(dict):
+    """The ids of pieces with the space before them, as bytes of little-endian 32-bit integers."""
+
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.lengths: dict[str, int] = {}
-        self._clear()
-
-    def _clear(self) -> None:
-        self._index: dict[str, int] = {}
-        self._starts = np.zeros(1 << 16, np.int64)
-        self._flat = np.zeros(1 << 18, np.uint32)
-        self._count = self._used = 0
-
-    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """Ids of texts, without begin, end or other special tokens."""
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _add(self, found: Sequence[str]) -> None:
-        for piece, ids in zip(found, self.encode([" " + p for p in found]), strict=True):
-            if self._count + 2 > len(self._starts):
-                self._starts = np.concatenate((self._starts, np.zeros_like(self._starts)))
-            while self._used + len(ids) > len(self._flat):
-                self._flat = np.concatenate((self._flat, np.zeros_like(self._flat)))
-            self._flat[self._used : self._used + len(ids)] = ids
-            self._used += len(ids)
-            self._index[piece] = self._count
-            self._count += 1
-            self._starts[self._count] = self._used
+        self.lengths = PieceLengths(self)
+        self._model = self.tokenizer.model
+        self._letters = _Letters(self.tokenizer)
+        self._space = _spelled(self.tokenizer, " a")[:-1]
+        self._marks: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece.rstrip(_MARKS)
+        if not _LETTERS(word):
+            ids = self.encode([" " + piece])[0]
+        elif word == piece:  # a run of letters is one word to the model: the steps before it can be left out
+            ids = np.array([t.id for t in self._model.tokenize(self._space + word.translate(self._letters))], "<u4").tobytes()
+        else:
+            marks = piece[len(word) :]
+            if marks not in self._marks:
+                self._marks[marks] = self.encode([marks])[0]
+            ids = self[word] + self._marks[marks]
+            if len(self) >= CACHED_MARKED:
+                return ids
+        if len(self) < CACHED_PIECES:
+            self[piece] = ids
+        return ids
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """Ids of texts as the tokenizer gives them, without begin, end or other special tokens."""
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _cut(self, texts: Sequence[str | None]) -> Iterator[tuple[bytes, list[str]]]:
+        """For each text the ids of what comes first, without a space before it, and the pieces after it."""
+        cut = [[t or ""] if not t or any(a in t for a in self.added) else pieces(t) for t in texts]
+        return zip(self.encode([c[0] for c in cut]), (c[1:] for c in cut), strict=True)
 
     def ids(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Ids of whole texts; null counts as empty."""
-        if self._count > CACHED_PIECES:
-            self._clear()
-        cut = [None if t is None or any(a in t for a in self.added) else pieces(t) for t in texts]
-        alone = [i for i, t in enumerate(texts) if t and cut[i] is None]
-        whole = dict(zip(alone, self.encode([texts[i] for i in alone]), strict=True))
-        heads = self.encode([c[0] if c else "" for c in cut])  # no space stands before a text's first piece
-        if new := {p for c in cut if c for p in c[1:]} - self._index.keys():
-            self._add(sorted(new))
-        out = []
-        for i, c in enumerate(cut):
-            if c is None:
-                out.append(whole.get(i, heads[i]))
-                continue
-            at = np.fromiter(map(self._index.__getitem__, c[1:]), np.int64, len(c) - 1)
-            starts, sizes = self._starts[at], self._starts[at + 1] - self._starts[at]
-            shift = np.repeat(starts - np.concatenate(([0], np.cumsum(sizes)[:-1]))[: len(at)], sizes)
-            out.append(np.concatenate((heads[i], self._flat[shift + np.arange(len(shift))])))
-        return out
+        return [np.frombuffer(b"".join([first, *map(self.__getitem__, rest)]), "<u4") for first, rest in self._cut(texts)]
 
     def counts(self, texts: Sequence[str | None], frequent: Mapping[str, int]) -> list[int]:
         """Numbers of ids of whole texts. ``frequent`` has those of common pieces; the worker remembers others."""
-        known = self.lengths
-        if len(known) > CACHED_PIECES + len(frequent) or not known:
-            known.clear()
-            known.update(frequent)
-        cut = [None if t is None or any(a in t for a in self.added) else pieces(t) for t in texts]
-        alone = [i for i, t in enumerate(texts) if t and cut[i] is None]
-        whole = dict(zip(alone, map(len, self.encode([texts[i] for i in alone])), strict=True))
-        heads = self.encode([c[0] if c else "" for c in cut])
-        if new := sorted({p for c in cut if c for p in c[1:]} - known.keys()):
-            known.update(zip(new, map(len, self.encode([" " + p for p in new])), strict=True))
-        return [whole.get(i, 0) if c is None else len(heads[i]) + sum(map(known.__getitem__, c[1:])) for i, c in enumerate(cut)]
+        if not self.lengths:
+            self.lengths.update(frequent)
+        return [len(first) // 4 + sum(map(self.lengths.__getitem__, rest)) for first, rest in self._cut(texts)]
+
+
+class PieceLengths(dict):
+    """How many ids each piece has."""
+
+    def __init__(self, encoder: PieceEncoder):
+        self._encoder = encoder
+
+    def __missing__(self, piece: str) -> int:
+        length = len(self._encoder[piece]) // 4
+        if len(self) < CACHED_MARKED:
+            self[piece] = length
+        return length
 
 
 def in_groups(texts: Sequence[str | None], characters: int = 1 << 20) -> Iterable[tuple[int, int]]:

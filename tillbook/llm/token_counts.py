@@ -55,7 +55,7 @@ def token_counts(documents: DataFrame, tokenizer: str, limit: int = 512) -> Data
     """
     definition = tokenizer_json(tokenizer)
     found = frequent_pieces(documents)
-    sizes = map(len, encoder(definition).encode([" " + p for p in found]))
+    sizes = (len(ids) // 4 for ids in encoder(definition).encode([" " + p for p in found]))
     context = documents.sparkSession.sparkContext
     table = context.broadcast(dict(zip(found, sizes, strict=True)))
     source = context.broadcast(definition)

@@ -32,7 +32,7 @@ FILE_OPTIONS = {
     "parquet.enable.dictionary": "true",
     "parquet.enable.dictionary#doc_id": "false",
     "parquet.enable.dictionary#n_tokens": "false",
-    "compression": "zstd",
+    "compression": "snappy",
 }
 
 
@@ -62,16 +62,15 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
     rows.mapInArrow(encode, f"shard int, doc_id {kind}, n_tokens int, tokens array<int>").write.options(**FILE_OPTIONS).parquet(path)
 
 
-def token_index(files: DataFrame) -> DataFrame:
-    """Where each document's ids start in the whole sequence, read from the counts alone.
+def token_index(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add ``start``, where each document's ids begin in the whole sequence.
 
-    Sums are taken within each shard and carried over from shard to shard, so no
-    task sees more than one shard's counts.
+    ``totals`` has the ids of each shard. Sums are taken within a shard and carried
+    over from shard to shard, so no task sees more than one shard's counts.
     """
-    totals = files.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     before = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before"))
     inside = Window.partitionBy("shard").orderBy("doc_id", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return files.join(before, "shard").withColumn("start", F.col("before") + F.sum("n_tokens").over(inside) - F.col("n_tokens")).drop("before")
+    return rows.join(before, "shard").withColumn("start", F.col("before") + F.sum("n_tokens").over(inside) - F.col("n_tokens")).drop("before")
 
 
 def checksums(files: DataFrame) -> DataFrame:
@@ -99,5 +98,6 @@ def token_files_at(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = shared_folder(spark)
     write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file("byte_bpe_50k.json"), path)
-    placed = token_index(checksums(spark.read.parquet(path)))
+    files = spark.read.parquet(path)
+    placed = token_index(checksums(files), files.groupBy("shard").agg(F.sum("n_tokens").alias("total")))
     return placed.select("doc_id", "start", F.col("n_tokens").cast("long").alias("n_tokens"), "ids_crc32")
