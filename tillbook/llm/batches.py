@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are turned into numpy arrays at once; a longer text goes alone.
-PART_BYTES = 2 << 20
+PART_BYTES = (1 << 21) - 1
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

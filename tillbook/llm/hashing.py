@@ -31,7 +31,7 @@ def _powers(size: int, base: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int, base: int = BASE) -> tuple[np.ndarray, np.ndarray]:
     """``base`` to the powers 0 to ``size`` - 1 and their inverses, modulo 2**64."""
-    up, down = _powers(max(1 << 22, 1 << max(size - 1, 1).bit_length()), base)
+    up, down = _powers(max(1 << 21, 1 << max(size - 1, 1).bit_length()), base)
     return up[:size], down[:size]
 
 

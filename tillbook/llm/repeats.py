@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import text_parts, utf8, whole_groups
+from tillbook.llm.batches import PART_BYTES, text_parts, utf8, whole_groups
 from tillbook.llm.hashing import RangeHashes
 from tillbook.llm.storage import stored
 
@@ -204,9 +204,15 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, group: int = GROUP) -
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["anchor"]):
             data, offsets = utf8(table["part"])
-            which, start, end = repeats(table["anchor"].to_numpy(), data, offsets, length)
-            first = table["first"].to_numpy()[which]
-            yield pa.RecordBatch.from_arrays([table["digest"].combine_chunks().take(pa.array(which)), pa.array(first + start), pa.array(first + end)], ["digest", "start", "end"])
+            anchors, first, digests = table["anchor"].to_numpy(), table["first"].to_numpy(), table["digest"].combine_chunks()
+            edges = np.append(np.flatnonzero(np.diff(anchors)) + 1, len(anchors))
+            a = 0
+            while a < len(anchors):  # as many whole groups at once as make up a small part
+                b = int(edges[min(np.searchsorted(offsets[edges], offsets[a] + PART_BYTES // 2), len(edges) - 1)])
+                which, start, end = repeats(anchors[a:b], data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length)
+                which += a
+                yield pa.RecordBatch.from_arrays([digests.take(pa.array(which)), pa.array(first[which] + start), pa.array(first[which] + end)], ["digest", "start", "end"])
+                a = b
 
     spans = "digest string, start long, end long"
     dealt = parts.where("not crowded").select("anchor", "digest", "first", "part").repartition("anchor").sortWithinPartitions("anchor")
