@@ -129,25 +129,21 @@ def repeats(anchors: np.ndarray, data: np.ndarray, offsets: np.ndarray, length:
     order, prefixes = sorted_with_prefixes(rows_of(data, at_one, 1, right_one, length), right_one - at_one)
     # Only entries that share an anchor with a neighbour can be repeats.
     near = (prefixes >= ANCHOR) | np.append(prefixes[1:] >= ANCHOR, False)
-    spans = []
     if near.any():
         order, prefixes = order[near], prefixes[near]
         lefts = LeftTexts(rows_of(data, at_one[order] - 1, -1, left_one[order], length - ANCHOR), at_one[order] - left_one[order])
+        # All repeats of an entry hold its anchor, so together they are one run: how far it goes to either side.
+        before, after = np.zeros(len(one), np.int64), np.zeros(len(one), np.int64)
         for shared, first, last in intervals(prefixes):
-            members, before = lefts.longest(np.arange(first, last + 1))
-            long = before + shared >= length
+            members, agree = lefts.longest(np.arange(first, last + 1))
+            long = agree + shared >= length
             if long.any():
-                spans.append((members[long], before[long], np.full(int(long.sum()), shared)))
-    if spans:
-        members, before, shared = (np.concatenate(x) for x in zip(*spans, strict=True))
-        # What holds for one entry holds for all occurrences with the same surroundings.
-        entry = order[members]
-        by = np.argsort(same.ravel(), kind="stable")
-        begin = np.concatenate(([0], np.cumsum(count)))[entry]
-        many = count[entry]
-        each = np.repeat(np.arange(len(entry)), many)
-        which = by[np.arange(len(each)) - np.repeat(np.cumsum(many) - many, many) + np.repeat(begin, many)]
-        out.append((which, at[which] - before[each], at[which] + shared[each]))
+                entry = order[members[long]]
+                before[entry] = np.maximum(before[entry], agree[long])
+                after[entry] = np.maximum(after[entry], shared)
+        which = np.flatnonzero(after[same.ravel()])  # what holds for an entry holds for all with the same surroundings
+        entry = same.ravel()[which]
+        out.append((which, at[which] - before[entry], at[which] + after[entry]))
     which, start, end = (np.concatenate(x) for x in zip(*out, strict=True))
     which = owner[which]
     return joined(which, start - offsets[which], end - offsets[which])
@@ -254,22 +250,22 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, group: int = GRO
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column(1))
-            kept, removed, runs = [], [], []
-            for a, b, copied, found in zip(offsets[:-1].tolist(), offsets[1:].tolist(), batch.column(2).to_pylist(), batch.column(3), strict=True):
-                if copied and b - a >= length:
-                    start, end = np.array([0]), np.array([b - a])
-                elif found.is_valid:
-                    start, end = (found.values.field(i).to_numpy() for i in (0, 1))
-                    _, start, end = joined(np.zeros(len(start), np.int64), start, end)
-                else:
-                    start = end = np.zeros(0, np.int64)
-                edges = zip([0, *end.tolist()], [*start.tolist(), b - a], strict=True)
-                kept.append(b"".join(data[a + x : a + y].tobytes() for x, y in edges))
-                removed.append(int((end - start).sum()))
-                runs.append(len(start))
-            columns = [pa.array(kept, pa.binary()), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+            for rows, data, offsets in text_parts(batch.column(1)):
+                kept, removed, runs = [], [], []
+                for a, b, copied, found in zip(offsets[:-1].tolist(), offsets[1:].tolist(), batch.column(2)[rows].to_pylist(), batch.column(3)[rows], strict=True):
+                    if copied and b - a >= length:
+                        start, end = np.array([0]), np.array([b - a])
+                    elif found.is_valid:
+                        start, end = (found.values.field(i).to_numpy() for i in (0, 1))
+                        _, start, end = joined(np.zeros(len(start), np.int64), start, end)
+                    else:
+                        start = end = np.zeros(0, np.int64)
+                    edges = zip([0, *end.tolist()], [*start.tolist(), b - a], strict=True)
+                    kept.append(b"".join(data[a + x : a + y].tobytes() for x, y in edges))
+                    removed.append(int((end - start).sum()))
+                    runs.append(len(start))
+                columns = [pa.array(kept, pa.binary()), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(remove, f"doc_id {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
