@@ -38,11 +38,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<customer_id:string,product_id:bigint>" in text
 
 
-def test_spread_only_when_the_scan_has_too_few_splits(spark, sf001):
-    from tillbook.sources import spread
-    df = spark.read.parquet(f"{sf001}/purchases.parquet")
-    assert "Exchange" in plan_text(spread(df, ["customer_id"], min_partitions=64))
-    assert spread(df, ["customer_id"], min_partitions=1) is df
+def test_tables_are_read_plainly_unless_asked_otherwise(spark, sf001):
+    from tillbook.sources import SourceTables
+    assert "hashpartitioning(order_id" not in plan_text(delivery.items_ordered_at(spark, sf001))
+    assert "hashpartitioning(order_id" in plan_text(SourceTables(spark, sf001, spread_facts=True).customer_orders)
 
 
 def test_date_filter_reaches_the_scan(spark, sf001):

@@ -12,65 +12,41 @@ import hashlib
 import tempfile
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.schemas import GROWING_TABLES, SCHEMAS
 
 
-def needs_spread(df: DataFrame, min_partitions: int | None = None) -> bool:
-    """True when the scan of ``df`` has fewer partitions than the cluster's default parallelism.
+def spread(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """``df``, hash partitioned on ``keys``, by default into one partition for each core.
 
-    Sessions without RDD access (Spark Connect) never spread.
+    Worth its shuffle only for files that can't be read in parallel, such as one
+    large row group. Hash partitioning is repeatable when a task is retried.
     """
-    try:
-        wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        return df.rdd.getNumPartitions() < wanted
-    except (AttributeError, NotImplementedError, PySparkException):
-        return False
-
-
-def spread(df: DataFrame, keys: Sequence[str], min_partitions: int | None = None) -> DataFrame:
-    """``df``, hash partitioned on ``keys`` when its scan has fewer partitions than the cluster's cores.
-
-    A file written as one unsplittable row group is read by a single task, and
-    so is all the per-row parsing before the first shuffle. When the scan
-    already has enough splits, as large inputs do, ``df`` is returned as is
-    and no shuffle is added. Hash partitioning needs no sort to be repeatable
-    when a task is retried.
-    """
-    if not needs_spread(df, min_partitions):
-        return df
-    return df.repartition(min_partitions or df.sparkSession.sparkContext.defaultParallelism, *keys)
+    return df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 class SourceTables:
     """The raw tables of one folder, each read as ``<folder>/<name>.parquet``.
 
-    Growing fact tables are spread over the cluster's cores when their files
-    give too few read splits; fixed-size dimensions are read as they are.
+    Tables are read plainly. With ``spread_facts``, or the session setting
+    ``tillbook.spreadFacts=true``, the growing tables are always spread over the cores.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spread_facts: bool | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         if spread_facts is None:
-            spread_facts = spark.conf.get("tillbook.spreadFacts", "true").lower() == "true"
+            spread_facts = spark.conf.get("tillbook.spreadFacts", "false").lower() == "true"
         self.spread_facts = spread_facts
-        self._spread: dict[str, bool] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        if not (self.spread_facts and name in GROWING_TABLES):
-            return df
-        if name not in self._spread:
-            self._spread[name] = needs_spread(df)
-        if not self._spread[name]:
-            return df
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *GROWING_TABLES[name])
+        return spread(df, GROWING_TABLES[name]) if self.spread_facts and name in GROWING_TABLES else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
@@ -79,18 +55,20 @@ class SourceTables:
 
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint directory.
+    """A lasting folder for stored tables and stream progress, the same in every session.
 
-    The session's checkpoint directory names storage every executor can reach.
-    Only when the session has none (a local run) is a fresh temporary one set.
+    It lies below ``tillbook.storage.dir`` or else ``spark.checkpoint.dir``. Only a
+    local session may have neither; its folder then ends with it.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
-        sc.setCheckpointDir(conf_dir or tempfile.mkdtemp(prefix="tillbook-"))
-        base = sc.getCheckpointDir()
-    return "/".join([base.rstrip("/"), "tillbook", *parts])
+    root = spark.conf.get("tillbook.storage.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set tillbook.storage.dir to a folder that all executors share")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+        root = sc.getCheckpointDir()
+    return "/".join([root.rstrip("/"), "tillbook", *parts])
 
 
 class TableStore:
@@ -102,7 +80,7 @@ class TableStore:
 
     @classmethod
     def shared(cls, spark: SparkSession, name: str, source: str | None = None) -> "TableStore":
-        """A store in the session's shared folder.
+        """A store in the lasting shared folder.
 
         With ``source`` (the folder the inputs come from) the store is kept apart
         per source, so jobs over different inputs never share stored tables.

@@ -1,13 +1,16 @@
 """Structured Streaming versions of the incremental jobs."""
 
+from tillbook.streaming.batch_table import BatchTable
 from tillbook.streaming.jobs import (
     HOURLY_VOLUME_SQL,
     LOYALTY_POINTS_SQL,
     hourly_volume,
     hourly_volume_stream,
     hourly_volume_stream_at,
+    latest_ratings,
     loyalty_points_stream,
     loyalty_points_stream_at,
+    points_per_customer,
     ratings_upsert_stream,
     ratings_upsert_stream_at,
     read_stream,
@@ -15,11 +18,11 @@ from tillbook.streaming.jobs import (
     runner_orders_stream,
     runner_orders_stream_at,
 )
-from tillbook.streaming.upsert import UpsertTable
 
 __all__ = [
-    "HOURLY_VOLUME_SQL", "LOYALTY_POINTS_SQL", "UpsertTable", "hourly_volume", "hourly_volume_stream",
-    "hourly_volume_stream_at", "loyalty_points_stream", "loyalty_points_stream_at",
+    "HOURLY_VOLUME_SQL", "LOYALTY_POINTS_SQL", "BatchTable", "hourly_volume", "hourly_volume_stream",
+    "hourly_volume_stream_at", "latest_ratings", "loyalty_points_stream",
+    "loyalty_points_stream_at", "points_per_customer",
     "ratings_upsert_stream", "ratings_upsert_stream_at", "read_stream", "run_until_caught_up",
     "runner_orders_stream", "runner_orders_stream_at",
 ]
