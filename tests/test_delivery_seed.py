@@ -162,3 +162,15 @@ def test_existing_name_adds_nothing(spark, t, tmp_path):
     got = rows(menu.add_pizza(store, names, t["pizza_recipes"], t["pizza_toppings"]))
     assert got == [(1, "Meatlovers", "1, 2, 3, 4, 5, 6, 8, 10"), (2, "Vegetarian", "4, 6, 7, 9, 11, 12"),
                    (7, "Supreme", None)]
+
+
+def test_menu_recovers_from_a_stop_and_follows_the_source(spark, t, tmp_path):
+    from tillbook.sources import TableStore
+    from tillbook.sources.schemas import SCHEMAS
+    store = TableStore(spark, str(tmp_path / "menu"))
+    whole = rows(menu.add_pizza(store, t["pizza_names"], t["pizza_recipes"], t["pizza_toppings"]))
+    store.replace("pizza_recipes", t["pizza_recipes"])  # as if the run had stopped before the second write
+    assert rows(menu.add_pizza(store, t["pizza_names"], t["pizza_recipes"], t["pizza_toppings"])) == whole
+    more = t["pizza_names"].unionByName(spark.createDataFrame([(7, "Bianca")], SCHEMAS["pizza_names"]))
+    got = rows(menu.add_pizza(store, more, t["pizza_recipes"], t["pizza_toppings"]))
+    assert [r[:2] for r in got] == [(1, "Meatlovers"), (2, "Vegetarian"), (7, "Bianca"), (8, "Supreme")]

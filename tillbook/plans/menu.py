@@ -36,21 +36,15 @@ def pizza_menu(pizza_names: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
 
 def add_pizza(store: TableStore, pizza_names: DataFrame, pizza_recipes: DataFrame,
               pizza_toppings: DataFrame, name: str = NEW_PIZZA) -> DataFrame:
-    """Append the new pizza to the stored names and recipes; return the resulting menu.
+    """Store the names and recipes with the new pizza added; return the resulting menu.
 
-    The stored dimensions are seeded from the given frames on first use. A
-    rerun finds the name already stored and appends nothing.
+    Both tables are made from the given ones on each run and replace what is
+    stored. So a rerun adds nothing twice, mends what a stop between the two writes
+    left, and takes up pizzas that the source has gained.
     """
-    for table, df in (("pizza_names", pizza_names), ("pizza_recipes", pizza_recipes)):
-        if not store.exists(table):
-            store.replace(table, df)
-    names_row, recipe_row = new_pizza_rows(store.read("pizza_names"), pizza_toppings, name)
-    # Stage the new rows as a table first: both appends then read the staged
-    # rows, not a plan that would see the first append.
-    staged = store.replace("pizza_additions", names_row.join(recipe_row, "pizza_id"))
-    store.append("pizza_names", staged.select("pizza_id", "pizza_name"))
-    store.append("pizza_recipes", staged.select("pizza_id", "toppings"))
-    return pizza_menu(store.read("pizza_names"), store.read("pizza_recipes"))
+    names_row, recipe_row = new_pizza_rows(pizza_names, pizza_toppings, name)
+    return pizza_menu(store.replace("pizza_names", pizza_names.unionByName(names_row)),
+                      store.replace("pizza_recipes", pizza_recipes.unionByName(recipe_row)))
 
 
 def add_pizza_at(spark: SparkSession, folder: str) -> DataFrame:
