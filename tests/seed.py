@@ -1,7 +1,8 @@
 """Small seed tables built in the tests, in the shape of the raw feeds.
 
-The rows are made up for the tests; the delivery text columns are dirty on
-purpose, with the missing-value spellings and units the real feeds send.
+FIXTURES.md gives the origin of the loyalty, order, courier, sign-up, recipe and
+topping rows; prices and ratings are made up for the tests. The delivery text
+columns hold the missing-value spellings and units that the real feeds send.
 
 Loyalty: three customers and a three-item menu, all in January 2021.
 Delivery: ten orders of fourteen pizzas in 2020, with dirty text columns.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 from tillbook.plans import loading, reports
 from tillbook.sources import DELIVERY_TABLES, LOYALTY_TABLES, SourceTables, TableStore
 
@@ -32,3 +35,12 @@ def test_report_runs_store_every_answer(spark, sf0001):
     delivery_run = reports.delivery_report_run(spark, sf0001).collect()
     assert len(delivery_run) == len(reports.DELIVERY_QUESTIONS)
     assert all(r.rows >= 1 for r in delivery_run)
+    store = TableStore.shared(spark, "delivery_report", sf0001)
+    sources = SourceTables(spark, sf0001)
+    picked = {r.order_id for r in sources.runner_orders.collect() if re.match(r"\s*\d{4}-\d\d-\d\d[ T]", r.pickup_time or "")}
+    names = {r.pizza_id: r.pizza_name for r in sources.pizza_names.collect()}
+    delivered = [r for r in sources.customer_orders.collect() if r.order_id in picked]
+    listed = lambda text: any(re.fullmatch(r"\s*\d+\s*", x) for x in (text or "").split(","))
+    assert {r.pizza_name: r.pizzas for r in store.read("answer_items_by_type").collect()} == Counter(names[r.pizza_id] for r in delivered if r.pizza_id in names)
+    assert store.read("answer_max_order_size").first()[0] == max(Counter(r.order_id for r in delivered).values())
+    assert store.read("answer_both_changes").first()[0] == sum(listed(r.exclusions) and listed(r.extras) for r in delivered)

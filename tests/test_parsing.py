@@ -92,3 +92,10 @@ def test_weekday_and_periods(spark):
     days = [dt.date(2021, 1, 1), dt.date(2021, 1, 3), dt.date(2020, 12, 31), dt.date(2021, 1, 8)]
     assert _eval(spark, days, weekday_name, "date") == ["Friday", "Sunday", "Thursday", "Friday"]
     assert _eval(spark, days, lambda c: seven_day_period(c, "2021-01-01"), "date") == [1, 1, 0, 2]
+
+
+def test_missing_cancellations_with_line_breaks(spark):
+    texts = ["null\n", "\r", " NaN\r\n", "\tcustomer cancellation\n", " Other \n"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, c string")
+    got = df.select("i", cancellation_reason(df.c).alias("r")).orderBy("i").collect()
+    assert [r.r for r in got] == [None, None, None, "Customer Cancellation", "Other"]

@@ -70,7 +70,7 @@ def cancellation_reason(c: Column) -> Column:
     """Null for a missing value, a canonical reason, or else the trimmed text."""
     text = strip_space(c)
     lowered = F.lower(text)
-    out = F.when(is_missing(c), F.lit(None).cast("string"))
+    out = F.when(is_missing(text), F.lit(None).cast("string"))
     for reason in CANCELLATION_REASONS:
         out = out.when(lowered == reason.lower(), F.lit(reason))
     return out.otherwise(text)

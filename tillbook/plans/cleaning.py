@@ -105,7 +105,7 @@ SELECT order_id, runner_id,
                           AS DECIMAL(9,2)) END AS distance_km,
        CASE WHEN regexp_full_match(u, '([0-9]+)(\s*(minutes|minute|mins|min))?', 'i')
             THEN TRY_CAST(regexp_extract(u, '^([0-9]+)', 1) AS INTEGER) END AS duration_min,
-       CASE WHEN c IS NULL OR lower(trim(c, E' \t')) IN ('', 'null', 'nan', 'none', '-') THEN NULL
+       CASE WHEN c IS NULL OR lower(trim(c, E' \t\n\r\x0b\x0c')) IN ('', 'null', 'nan', 'none', '-') THEN NULL
             WHEN lower(trim(c, E' \t\n\r\x0b\x0c')) = 'restaurant cancellation' THEN 'Restaurant Cancellation'
             WHEN lower(trim(c, E' \t\n\r\x0b\x0c')) = 'customer cancellation' THEN 'Customer Cancellation'
             ELSE trim(c, E' \t\n\r\x0b\x0c') END AS cancellation

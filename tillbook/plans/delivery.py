@@ -295,6 +295,29 @@ def _delivered_flags(runner_orders: DataFrame) -> DataFrame:
                     "distance_km", "cancellation"))
 
 
+def delivered_pizzas(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Cleaned pizza rows whose order's cleaned courier record has a pickup time."""
+    return orders.join(deliveries.filter(F.col("pickup_time").isNotNull()), "order_id", "left_semi")
+
+
+def delivered_by_type(orders: DataFrame, deliveries: DataFrame, pizza_names: DataFrame) -> DataFrame:
+    """Delivered pizzas of each name, from the cleaned tables."""
+    counts = delivered_pizzas(orders, deliveries).groupBy("pizza_id").agg(F.count(F.lit(1)).alias("pizzas"))
+    return counts.join(pizza_names, "pizza_id").groupBy("pizza_name").agg(F.sum("pizzas").alias("pizzas"))
+
+
+def largest_delivery(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The most pizzas in one delivered order, from the cleaned tables."""
+    counts = delivered_pizzas(orders, deliveries).groupBy("order_id").agg(F.count(F.lit(1)).alias("pizzas"))
+    return counts.agg(F.max("pizzas").alias("max_pizzas"))
+
+
+def both_changes_clean(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Delivered pizzas with exclusions and extras, from the cleaned tables."""
+    both = (F.size("exclusions") > 0) & (F.size("extras") > 0)
+    return delivered_pizzas(orders, deliveries).agg(F.count_if(both).alias("pizzas"))
+
+
 def change_summary_clean(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Per ordering customer, delivered pizzas with and without a parsed change, zero-filled."""
     changed = (F.size(id_list(F.col("exclusions"))) > 0) | (F.size(id_list(F.col("extras"))) > 0)

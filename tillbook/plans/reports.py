@@ -36,14 +36,14 @@ DELIVERY_QUESTIONS: tuple[Question, ...] = (
     ("A2", "unique_orders", lambda t: delivery.unique_orders(t["customer_orders"])),
     ("A3", "successful_orders", lambda t: runners.successful_orders(t["runner_orders"])),
     ("A4", "items_by_type",
-     lambda t: delivery.items_by_type(t["customer_orders"], t["runner_orders"], t["pizza_names"])),
+     lambda t: delivery.delivered_by_type(t["customer_orders_clean"], t["runner_orders_clean"], t["pizza_names"])),
     ("A5", "customer_type_counts",
      lambda t: delivery.customer_type_counts(t["customer_orders"], t["pizza_names"])),
     ("A6", "max_order_size",
-     lambda t: delivery.max_order_size(t["customer_orders"], t["runner_orders"])),
+     lambda t: delivery.largest_delivery(t["customer_orders_clean"], t["runner_orders_clean"])),
     ("A7", "change_summary",
      lambda t: delivery.change_summary_clean(t["customer_orders"], t["runner_orders"])),
-    ("A8", "both_changes", lambda t: delivery.both_changes(t["customer_orders"], t["runner_orders"])),
+    ("A8", "both_changes", lambda t: delivery.both_changes_clean(t["customer_orders_clean"], t["runner_orders_clean"])),
     ("A9", "hourly_volume", lambda t: delivery.hourly_volume(t["customer_orders"])),
     ("A10", "weekday_volume", lambda t: delivery.weekday_volume(t["customer_orders"])),
     ("B1", "weekly_signups", lambda t: runners.weekly_signups(t["runners"])),
@@ -83,14 +83,17 @@ DELIVERY_QUESTIONS: tuple[Question, ...] = (
 )
 
 
-def run_questions(sources: SourceTables, store: TableStore, table_names, questions) -> DataFrame:
+def run_questions(sources: SourceTables, store: TableStore, table_names, questions,
+                  cleaned: tuple[str, ...] = ()) -> DataFrame:
     """Load ``table_names``, answer ``questions`` from the stored copies, store each answer.
 
+    ``cleaned`` names further tables that the store already holds.
+
     Returns one row per question: ``question``, ``table_name`` and ``rows``,
     the row count of the stored answer.
     """
     load_tables(sources, store, table_names)
-    loaded = {name: store.read(name) for name in table_names}
+    loaded = {name: store.read(name) for name in (*table_names, *cleaned)}
     summary = None
     for label, table, answer in questions:
         stored = store.replace(f"answer_{table}", answer(loaded))
@@ -112,4 +115,5 @@ def delivery_report_run(spark: SparkSession, folder: str) -> DataFrame:
     sources = SourceTables(spark, folder)
     store.replace("customer_orders_clean", cleaning.clean_customer_orders(sources.customer_orders))
     store.replace("runner_orders_clean", cleaning.clean_runner_orders(sources.runner_orders))
-    return run_questions(sources, store, DELIVERY_TABLES, DELIVERY_QUESTIONS)
+    return run_questions(sources, store, DELIVERY_TABLES, DELIVERY_QUESTIONS,
+                         ("customer_orders_clean", "runner_orders_clean"))
