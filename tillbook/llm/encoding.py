@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 #: Words that a Python worker remembers, and words with marks after them, which take less work to put together.
 #: The first ones to come are mostly the frequent ones, so they stay.
-CACHED_PIECES, CACHED_MARKED = 700_000, 150_000
+CACHED_PIECES, CACHED_MARKED = 400_000, 120_000
 _CUT, _LONGER = re.compile(r" (?=\S)"), re.compile(r" (?:\s|\Z)")
 #: Latin letters that stay single letters in lower case, and marks that always part from a letter before them.
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ʯ]+").fullmatch

@@ -21,6 +21,8 @@ from tillbook.llm.batches import text_parts
 #: The prediction for texts without a letter.
 UNDETERMINED = "und"
 BUCKETS, SIZES = 1 << 14, (1, 2, 3)
+#: Bytes of text that are looked at at once; each takes some fifty bytes of memory meanwhile.
+PART = 1 << 19
 #: About how many labelled texts of each language are learnt from.
 SAMPLE = 20_000
 
@@ -72,7 +74,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             labels = np.array(batch.column(1).to_pylist(), object)
-            for rows, data, offsets in text_parts(batch.column(0)):
+            for rows, data, offsets in text_parts(batch.column(0), PART):
                 names, of = np.unique(labels[rows].astype(str), return_inverse=True)
                 for buckets, owner in ngrams(data, offsets):
                     found = np.bincount(of[owner] * BUCKETS + buckets, minlength=len(names) * BUCKETS).reshape(-1, BUCKETS)
@@ -109,7 +111,7 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
             best, sure = [], []
-            for rows, data, offsets in text_parts(batch.column(at)):
+            for rows, data, offsets in text_parts(batch.column(at), PART):
                 sums = np.tile(model.prior, (len(offsets) - 1, 1))
                 for buckets, owner in ngrams(data, offsets):
                     first = np.flatnonzero(np.diff(owner, prepend=-1))
