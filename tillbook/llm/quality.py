@@ -144,13 +144,16 @@ def examples(documents: DataFrame, labels: DataFrame, labelled: int, pool: int)
 
 def train(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED, pool: int = POOL) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``quality``, ``toxic``): good are documents of quality 1 that aren't toxic."""
-    table = examples(documents, labels, labelled, pool).combine_chunks()
+    table = examples(documents, labels, labelled, pool)
     good = table["good"].to_numpy()
     if len(np.unique(good[~np.isnan(good)])) < 2:
         raise ValueError("labels must name good documents and others")
     lists = table["words"].combine_chunks()
     hashes, bounds = np.asarray(lists.flatten()).view(np.uint64), np.concatenate(([0], np.cumsum(np.diff(np.asarray(lists.offsets)))))
-    found, count = np.unique(hashes, return_counts=True)
+    table = table.drop_columns(["words"])
+    # Each document has a word once, so a word of n documents is n times in a row when sorted.
+    found = np.sort(hashes)
+    found = np.unique(found[LEAST_DOCUMENTS - 1 :][found[LEAST_DOCUMENTS - 1 :] == found[: len(found) - LEAST_DOCUMENTS + 1]])
     measures = np.asarray(table["measures"].combine_chunks().flatten()).reshape(len(good), -1)
     edges = np.quantile(measures, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
     names, width = [], measures.shape[1] * BINS
@@ -158,9 +161,11 @@ def train(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED, poo
     for values in (langs, sources):
         names.append({v: width + i for i, v in enumerate(sorted({v for v in values if v is not None}))})
         width += len(names[-1])
-    model = QualityModel(found[count >= LEAST_DOCUMENTS], edges, names, width + 1, View(np.zeros(0), 0), View(np.zeros(0), 0), np.zeros(3))
+    model = QualityModel(found, edges, names, width + 1, View(np.zeros(0), 0), View(np.zeros(0), 0), np.zeros(3))
     page = model.page_features(measures, langs, sources)
-    views = [(*model.word_features(hashes, bounds), len(model.words)), (page.ravel(), np.arange(len(page) + 1) * page.shape[1], model.width)]
+    parts = [model.word_features(hashes[bounds[a] : bounds[min(a + 1000, len(good))]], bounds[a : a + 1001] - bounds[a]) for a in range(0, len(good), 1000)]
+    ends = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(b) for _, b in parts]))))
+    views = [(np.concatenate([f for f, _ in parts]), ends, len(model.words)), (page.ravel(), np.arange(len(page) + 1) * page.shape[1], model.width)]
     known = ~np.isnan(good)
     order = np.random.default_rng(0).permutation(np.flatnonzero(known))
     held, start = order[: max(2, len(order) // 4)], order[len(order) // 4 :]
