@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import text_parts
+from tillbook.llm.batches import WORDS_BYTES, map_batches, text_parts
 from tillbook.llm.hashing import words
 
 #: Words in which a match must agree at least; a shorter item must occur whole.
@@ -140,7 +140,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, size: int = WI
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, matches = [], []
-            for _, data, offsets in text_parts(batch.column(at)):
+            for _, data, offsets in text_parts(batch.column(at), WORDS_BYTES):
                 part: list[list[dict]] = [[] for _ in offsets[1:]]
                 sizes = np.diff(words(data, offsets)[1]) if not blocks else None
                 for block in blocks:
@@ -155,7 +155,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, size: int = WI
 
     read = documents.select(*kept)
     schema = read.withColumns({"n_words": F.lit(0).cast("long"), "matches": F.lit(None).cast(MATCHES)}).schema
-    return read.mapInArrow(find, schema)
+    return map_batches(read, find, schema)
 
 
 def hit_words(matches: str = "matches") -> Column:

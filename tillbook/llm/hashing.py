@@ -21,7 +21,6 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int, base: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(size, base, np.uint64)
     down = np.full(size, pow(base, -1, 1 << 64), np.uint64)
@@ -29,9 +28,15 @@ def _powers(size: int, base: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+#: Those of usual sizes are kept; for a very long text they are made anew.
+_kept_powers = lru_cache(maxsize=4)(_powers)
+
+
 def powers(size: int, base: int = BASE) -> tuple[np.ndarray, np.ndarray]:
     """``base`` to the powers 0 to ``size`` - 1 and their inverses, modulo 2**64."""
-    up, down = _powers(max(1 << 21, 1 << max(size - 1, 1).bit_length()), base)
+    if size > 1 << 21:
+        return _powers(size, base)
+    up, down = _kept_powers(max(1 << 19, 1 << max(size - 1, 1).bit_length()), base)
     return up[:size], down[:size]
 
 

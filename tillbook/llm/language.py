@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import text_parts
+from tillbook.llm.batches import map_batches, text_parts
 
 #: The prediction for texts without a letter.
 UNDETERMINED = "und"
@@ -84,7 +84,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
             at = np.flatnonzero(line)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at.astype(np.int32)), pa.array(line[at].astype(np.int64))], ["lang", "bucket", "n"])
 
-    counted = chosen.select("text", "lang").mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    counted = map_batches(chosen.select("text", "lang"), count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     languages = sorted(sizes)
     table = counted.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).toArrow()
     totals = np.ones((BUCKETS, len(languages)))
@@ -127,7 +127,7 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, "lang_pred", "score"])
 
     schema = read.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return read.mapInArrow(score, schema)
+    return map_batches(read, score, schema)
 
 
 def held_out(doc_id: Column) -> Column:

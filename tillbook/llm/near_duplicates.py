@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import text_parts, whole_groups
+from tillbook.llm.batches import WORDS_BYTES, map_batches, text_parts, whole_groups
 from tillbook.llm.components import connected_components
 from tillbook.llm.hashing import mixed, powers, shingles, words
 from tillbook.llm.storage import stored
@@ -56,7 +56,7 @@ def signatures(documents: DataFrame, length: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_parts(batch.column(1)):
+            for rows, data, offsets in text_parts(batch.column(1), WORDS_BYTES):
                 found, bounds = words(data, offsets)
                 runs, ends = shingles(found, bounds, SHINGLE)
                 has = np.flatnonzero(np.diff(bounds))
@@ -72,7 +72,7 @@ def signatures(documents: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids, *keys, pa.array(np.diff(ends)[has]), lists], ["doc_id", "key_a", "key_b", "n_shingles", "labels"])
 
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(sign, "doc_id long, key_a long, key_b long, n_shingles long, labels array<long>")
+    return map_batches(rows, sign, "doc_id long, key_a long, key_b long, n_shingles long, labels array<long>")
 
 
 def meetings(texts: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def verified(table: pa.Table, threshold: float) -> pa.Table:
     Returns for each text with a link: how many documents and how many texts it is
     linked to here, and the smallest text that it is joined to here, through others if need be.
     """
-    found = [(words(data, offsets)) for _, data, offsets in text_parts(table["text"])]
+    found = [(words(data, offsets)) for _, data, offsets in text_parts(table["text"], WORDS_BYTES)]
     sets = []
     for hashes, bounds in found:
         runs, ends = shingles(hashes, bounds, SHINGLE)
@@ -182,7 +182,7 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, recall
             yield from verified(table, threshold).to_batches()
 
     dealt = found.repartition(*keys).sortWithinPartitions(*keys)
-    links = stored(dealt.mapInArrow(verify, "node long, n_links long, n_texts long, joined long"))
+    links = stored(map_batches(dealt, verify, "node long, n_links long, n_texts long, joined long"))
     classes = connected_components(links.select("node", "joined")).select("node", F.col("component").alias("class_id"))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"), F.sum("n_texts").alias("n_texts"))
     by_text = texts.select("key_a", "key_b", "node", "copies").join(counts, "node", "left").join(classes, "node", "left")

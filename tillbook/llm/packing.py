@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.batches import map_batches
 from tillbook.llm.encoding import encoder, in_groups, tokenizer_file, tokenizer_json
 from tillbook.llm.storage import stored
 
@@ -122,7 +123,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, longest:
     """The ids of every whole text and the end id, cut into pieces of ``longest`` where there are more.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
-    ``length`` and ``ids``. A null text counts as empty: one piece with the end id.
+    ``length``, ``ids`` and ``ids_crc32``, the unsigned crc32 of the ids as little-endian
+    32-bit integers. A null text counts as empty: one piece with the end id.
     """
     source = documents.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
@@ -138,29 +140,17 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, longest:
                         starts.append(at)
                         ends.append(ends[-1] + min(longest, len(found) + 1 - at))
                     ids += [found, np.array([end_id], np.uint32)]
-                flat = pa.array(np.concatenate(ids).astype(np.int32))
+                flat = np.concatenate(ids).astype("<u4", copy=False)
+                sums = [zlib.crc32(flat[x:y]) for x, y in zip(ends[:-1], ends[1:], strict=True)]
                 starts = np.array(starts, np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows)), pa.array((starts // longest).astype(np.int32)), pa.array(starts), pa.array(np.diff(ends)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
-                    ["doc_id", "piece", "start", "length", "ids"],
+                    [batch.column(0).take(pa.array(rows)), pa.array((starts // longest).astype(np.int32)), pa.array(starts), pa.array(np.diff(ends)), pa.array(sums, pa.int64()), lists],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, piece int, start long, length long, ids array<int>")
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """``ids_crc32``, the unsigned crc32 of the ids as little-endian 32-bit integers, in place of ``ids``."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(batch.num_columns - 1)
-            ids, offsets = np.asarray(lists.values).astype("<u4", copy=False), np.asarray(lists.offsets)
-            sums = [zlib.crc32(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sums, pa.int64())], [*batch.schema.names[:-1], "ids_crc32"])
-
-    kind = pieces.schema["doc_id"].dataType.simpleString()
-    return pieces.select("doc_id", "piece", "start", "length", "ids").mapInArrow(check, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return map_batches(documents.select("doc_id", "text"), encode, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
 def packed_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -170,7 +160,7 @@ def packed_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     ``sequence_id`` and ``offset``. Texts are encoded once; only their pieces'
     lengths and checksums are stored and shuffled.
     """
-    return pack(stored(with_checksums(token_pieces(documents, tokenizer))))
+    return pack(stored(token_pieces(documents, tokenizer).drop("ids")))
 
 
 def packed_documents_at(spark: SparkSession, folder: str) -> DataFrame:
