@@ -99,3 +99,14 @@ def test_empty_inputs(spark):
     purchases, menu, members = loyalty_tables(spark)
     assert rows(loyalty.top_item(purchases.limit(0), menu)) == []
     assert rows(loyalty.opening_day_items(purchases.limit(0), menu)) == []
+
+
+def test_speed_trend_across_hours(spark):
+    couriers = [(1, 1, "2021-01-01 18:10:00", "10km", "60 minutes", None),
+                (2, 1, "2021-01-01 18:50:00", "20km", "60 minutes", None),
+                (3, 1, "2021-01-01 20:05:00", "60", "60", None),
+                (4, 1, "null", "null", "null", "Customer Cancellation"),
+                (5, 2, "2021-01-01 18:00:00", "15km", "30 mins", None)]
+    trend = runners.speed_trend(spark.createDataFrame(couriers, SCHEMAS["runner_orders"]))
+    # speeds 10, 20 and 60 at positions 1, 2 and 3: slope (60 - 10) / 2
+    assert rows(trend) == [(1, 3, 30.0, 25.0), (2, 1, 30.0, None)]

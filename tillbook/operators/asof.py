@@ -11,8 +11,7 @@ def nearest_per_key(events: DataFrame, anchors: DataFrame, key: str, event_time:
     """Events on the nearest ``event_time`` after (or before) each key's anchor, ties kept.
 
     ``anchors`` holds one row per ``key``. All events of a key that share the
-    nearest qualifying time are returned with the anchor's columns, repeated
-    events included. Keys with no qualifying event are absent.
+    nearest qualifying time are returned, repeated events included. Keys with no qualifying event are absent.
 
     The nearest time is found on the distinct ``(key, event_time)`` pairs, then
     events are matched on ``(key, event_time)``; no window or join runs over a
@@ -31,4 +30,4 @@ def nearest_per_key(events: DataFrame, anchors: DataFrame, key: str, event_time:
     nearest = (times.join(anchors.select(key, anchor_time), key)
                     .filter(qualifies)
                     .groupBy(key).agg(pick(event_time).alias(event_time)))
-    return events.join(nearest, [key, event_time], "inner").join(anchors, key, "inner")
+    return events.join(nearest, [key, event_time], "inner")

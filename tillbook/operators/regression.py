@@ -6,13 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def linear_fit(x: str, y: str, y_must_vary: bool = True) -> dict[str, Column]:
+def linear_fit(x: str, y: str) -> dict[str, Column]:
     """Aggregate columns for ``y = intercept + slope * x`` and ``corr(x, y)``.
 
     Returns ``{"n", "correlation", "slope", "intercept"}``. The three
     statistics are null with fewer than two points or when ``x`` or ``y`` does
-    not vary (with ``y_must_vary=False`` a constant ``y`` gives slope 0 and a
-    null correlation); variation is tested exactly (``min == max``) rather than through a
+    not vary; variation is tested exactly (``min == max``) rather than through a
     floating variance. Spark's population moments merge exactly across
     partitions, so the fit is computed with partial aggregation.
     """
@@ -20,10 +19,7 @@ def linear_fit(x: str, y: str, y_must_vary: bool = True) -> dict[str, Column]:
     n = F.count(F.when(xc.isNotNull() & yc.isNotNull(), F.lit(1)))
     paired_x = F.when(yc.isNotNull(), xc)
     paired_y = F.when(xc.isNotNull(), yc)
-    x_varies = (n >= 2) & (F.min(paired_x) < F.max(paired_x))
-    y_varies = F.min(paired_y) < F.max(paired_y)
-    varies = x_varies & y_varies
-    fits = varies if y_must_vary else x_varies
+    varies = (n >= 2) & (F.min(paired_x) < F.max(paired_x)) & (F.min(paired_y) < F.max(paired_y))
     cov = F.covar_pop(xc, yc)
     var_x, var_y = F.var_pop(paired_x), F.var_pop(paired_y)
     slope = F.try_divide(cov, var_x)
@@ -32,6 +28,6 @@ def linear_fit(x: str, y: str, y_must_vary: bool = True) -> dict[str, Column]:
     return {
         "n": n,
         "correlation": F.when(varies, F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))),
-        "slope": F.when(fits, slope),
-        "intercept": F.when(fits, intercept),
+        "slope": F.when(varies, slope),
+        "intercept": F.when(varies, intercept),
     }

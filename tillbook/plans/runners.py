@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import minutes_between, seven_day_period, week_of_year, weekday_name
@@ -166,12 +166,31 @@ def speed(runner_orders: DataFrame) -> DataFrame:
 
 
 def speed_trend(runner_orders: DataFrame) -> DataFrame:
-    """Per courier: deliveries, mean speed and the least-squares slope of speed per delivery."""
-    fit = linear_fit("position", "speed_kmh", y_must_vary=False)
-    return (delivery_speeds(runner_orders)
-            .groupBy("runner_id")
-            .agg(F.count(F.lit(1)).alias("deliveries"), F.avg("speed_kmh").alias("avg_speed_kmh"),
-                 fit["slope"].alias("slope_kmh_per_delivery")))
+    """Per courier: deliveries, mean speed and the least-squares slope of speed per delivery.
+
+    Deliveries are numbered 1 to n in order of pickup time, then order id. They
+    are numbered and summed up within clock hours of pickup; each hour's sums are
+    then moved by the number of deliveries before it. The slope is null for a
+    single delivery.
+    """
+    within = Window.partitionBy("runner_id", "pickup_hour").orderBy("pickup_time", "order_id")
+    earlier = Window.partitionBy("runner_id").orderBy("pickup_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (delivery_speed_rows(runner_orders)
+             .filter(F.col("runner_id").isNotNull())
+             .withColumn("pickup_hour", F.date_trunc("hour", "pickup_time"))
+             .withColumn("place", F.row_number().over(within))
+             .groupBy("runner_id", "pickup_hour")
+             .agg(F.count(F.lit(1)).alias("rows"), F.sum("speed_kmh").alias("speeds"),
+                  F.sum(F.col("place") * F.col("speed_kmh")).alias("weighted"))
+             .withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))))
+    n = F.col("deliveries").cast("double")
+    # Positions 1 to n have mean (n + 1) / 2 and squared deviations that add up to n (n^2 - 1) / 12.
+    slope = (F.col("weighted") - (n + 1) / 2 * F.col("speeds")) / (n * (n * n - 1) / 12)
+    return (hours.groupBy("runner_id")
+            .agg(F.sum("rows").alias("deliveries"), F.sum("speeds").alias("speeds"),
+                 F.sum(F.col("weighted") + F.col("before") * F.col("speeds")).alias("weighted"))
+            .select("runner_id", "deliveries", (F.col("speeds") / n).alias("avg_speed_kmh"),
+                    F.when(n > 1, slope).alias("slope_kmh_per_delivery")))
 
 
 def first_delivery_vs_signup(runners: DataFrame, runner_orders: DataFrame) -> DataFrame:
