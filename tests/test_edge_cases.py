@@ -101,12 +101,22 @@ def test_empty_inputs(spark):
     assert rows(loyalty.opening_day_items(purchases.limit(0), menu)) == []
 
 
-def test_speed_trend_across_hours(spark):
+def test_speeds_across_hours(spark):
     couriers = [(1, 1, "2021-01-01 18:10:00", "10km", "60 minutes", None),
                 (2, 1, "2021-01-01 18:50:00", "20km", "60 minutes", None),
                 (3, 1, "2021-01-01 20:05:00", "60", "60", None),
                 (4, 1, "null", "null", "null", "Customer Cancellation"),
                 (5, 2, "2021-01-01 18:00:00", "15km", "30 mins", None)]
-    trend = runners.speed_trend(spark.createDataFrame(couriers, SCHEMAS["runner_orders"]))
+    records = spark.createDataFrame(couriers, SCHEMAS["runner_orders"])
+    trend = runners.speed_trend(records)
+    assert rows(runners.speed(records)) == [
+        (1, 1, 10.0, None), (1, 2, 20.0, 10.0), (1, 3, 60.0, 40.0), (2, 5, 30.0, None)]
     # speeds 10, 20 and 60 at positions 1, 2 and 3: slope (60 - 10) / 2
     assert rows(trend) == [(1, 3, 30.0, 25.0), (2, 1, 30.0, None)]
+
+
+def test_gaps_between_visit_days(spark):
+    bought = _purchases(spark, [("A", "2021-01-01", 1), ("A", "2021-01-01", 2), ("A", "2021-01-03", 1),
+                                ("A", "2021-01-09", 3), ("B", "2021-01-05", 1)])
+    # A came on three days, two and six days apart
+    assert rows(loyalty.visit_gaps(bought)) == [("A", 3, 4.0, 6), ("B", 1, None, None)]
