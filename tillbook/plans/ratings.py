@@ -13,23 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import minutes_between
-from tillbook.plans.cleaning import clean_runner_orders, order_rollup, with_clean_courier_view
+from tillbook.plans.cleaning import clean_runner_orders, delivered_orders, order_rollup, with_clean_courier_view
 from tillbook.sources import SourceTables, TableStore
 
 REJECT_REASONS = ("rating_missing", "rating_out_of_range", "unknown_order", "not_delivered")
 
 
+def latest_ratings_per_order(ratings: DataFrame) -> DataFrame:
+    """The latest event with a rating of 1 to 5 for each order, delivered or not."""
+    event = F.struct("rating", "rated_at", "rating_id")
+    return (ratings.filter(F.col("rating").between(1, 5))
+            .groupBy("order_id")
+            .agg(F.max_by(event, F.struct("rated_at", "rating_id")).alias("_e"))
+            .select("order_id", "_e.*"))
+
+
 def latest_valid_ratings(ratings: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """One row per delivered order with a valid rating: its latest valid event."""
-    event = F.struct("rating", "rated_at", "rating_id")
-    latest = (ratings.filter(F.col("rating").between(1, 5))
-              .groupBy("order_id")
-              .agg(F.max_by(event, F.struct("rated_at", "rating_id")).alias("_e")))
-    delivered = (clean_runner_orders(runner_orders).filter(F.col("pickup_time").isNotNull())
-                 .select("order_id", "runner_id"))
-    return (latest.join(delivered, "order_id", "inner")
-            .select("order_id", "runner_id", F.col("_e.rating").alias("rating"),
-                    F.col("_e.rated_at").alias("rated_at"), F.col("_e.rating_id").alias("rating_id")))
+    delivered = delivered_orders(runner_orders).select("order_id", "runner_id")
+    return (latest_ratings_per_order(ratings).join(delivered, "order_id", "inner")
+            .select("order_id", "runner_id", "rating", "rated_at", "rating_id"))
 
 
 RATINGS_TABLE_SQL = with_clean_courier_view("""

@@ -21,6 +21,7 @@ from tillbook.plans.cleaning import (
     order_rollup,
     with_clean_courier_view,
 )
+from tillbook.plans.ratings import latest_ratings_per_order
 from tillbook.sources import SourceTables
 
 SIGNUP_ANCHOR = "2021-01-01"
@@ -247,25 +248,26 @@ GROUP BY c.runner_id, c.cancellation, a.assigned
 
 def scorecard(runners: DataFrame, runner_orders: DataFrame, customer_orders: DataFrame,
               ratings: DataFrame) -> DataFrame:
-    """One row per courier known from sign-ups or courier records, with every courier figure."""
-    from tillbook.plans.ratings import latest_valid_ratings
+    """One row per courier known from sign-ups or courier records, with every courier figure.
 
-    clean = clean_runner_orders(runner_orders)
+    Order times and latest ratings are joined to the courier records by order, and
+    one aggregation by courier gives all figures.
+    """
+    ordered = customer_orders.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    rated = latest_ratings_per_order(ratings).select("order_id", "rating")
     delivered = F.col("pickup_time").isNotNull()
-    work = (clean.groupBy("runner_id")
+    speed_kmh = F.when(F.col("duration_min") > 0, F.col("distance_km").cast("double") * 60.0 / F.col("duration_min"))
+    work = (clean_runner_orders(runner_orders)
+            .join(ordered, "order_id", "left").join(rated, "order_id", "left")
+            .groupBy("runner_id")
             .agg(F.count(F.lit(1)).alias("assigned"),
                  F.count_if(delivered).alias("delivered"),
-                 F.sum(F.when(delivered, F.col("distance_km"))).alias("total_km")))
-    pickup = avg_pickup_minutes(customer_orders, runner_orders)
-    speeds = (delivery_speed_rows(runner_orders).groupBy("runner_id")
-              .agg(F.avg("speed_kmh").alias("avg_speed_kmh")))
-    rating = (latest_valid_ratings(ratings, runner_orders).groupBy("runner_id")
-              .agg(F.avg("rating").alias("avg_rating")))
+                 F.avg(minutes_between(F.col("order_time"), F.col("pickup_time"))).alias("avg_pickup_minutes"),
+                 F.avg(F.when(delivered, speed_kmh)).alias("avg_speed_kmh"),
+                 F.sum(F.when(delivered, F.col("distance_km"))).alias("total_km"),
+                 F.avg(F.when(delivered, F.col("rating"))).alias("avg_rating")))
     return (runners.select("runner_id", "registration_date")
             .join(work, "runner_id", "full_outer")
-            .join(pickup, "runner_id", "left")
-            .join(speeds, "runner_id", "left")
-            .join(rating, "runner_id", "left")
             .select("runner_id", "registration_date",
                     F.coalesce("assigned", F.lit(0)).cast("long").alias("assigned"),
                     F.coalesce("delivered", F.lit(0)).cast("long").alias("delivered"),
@@ -276,6 +278,38 @@ def scorecard(runners: DataFrame, runner_orders: DataFrame, customer_orders: Dat
                     "avg_rating"))
 
 
+# --- deliveries under way at once -------------------------------------------------------
+
+def concurrent_deliveries(runner_orders: DataFrame) -> DataFrame:
+    """Per courier: deliveries, their minutes, minutes with any under way, and the most at once.
+
+    A delivery is under way from its pickup until its duration has passed, that
+    moment left out. Deliveries are cut at midnight, and the starts and ends of each
+    courier's day are put in order and counted up, so a busy courier is spread over
+    its days. Deliveries without a duration above 0 take no part.
+    """
+    end = F.timestamp_add("MINUTE", F.col("duration_min"), F.col("pickup_time"))
+    last_day = F.to_date(end - F.expr("interval 1 second"))
+    midnight = F.col("day").cast("timestamp_ntz")
+    start_here, stop_here = (F.greatest("pickup_time", midnight),
+                             F.least("end", F.date_add("day", 1).cast("timestamp_ntz")))
+    own_day = F.to_date("pickup_time") == F.col("day")
+    moments = (delivered_orders(runner_orders).where(F.col("duration_min") > 0)
+               .select("runner_id", "pickup_time", "duration_min", end.alias("end"),
+                       F.explode(F.sequence(F.to_date("pickup_time"), last_day)).alias("day"))
+               .select("runner_id", "day", F.inline(F.array(
+                   F.struct(start_here.alias("at"), F.lit(1).alias("change"), F.when(own_day, F.col("duration_min")).alias("minutes")),
+                   F.struct(stop_here.alias("at"), F.lit(-1).alias("change"), F.lit(None).cast("int").alias("minutes"))))))
+    # Ends come before starts of the same moment.
+    order = Window.partitionBy("runner_id", "day").orderBy("at", "change")
+    under_way = (moments.withColumn("under_way", F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+                 .withColumn("next", F.lead("at").over(order)))
+    busy = F.when(F.col("under_way") > 0, F.timestamp_diff("SECOND", F.col("at"), F.col("next")))
+    return (under_way.groupBy("runner_id")
+            .agg(F.count("minutes").alias("deliveries"), F.sum("minutes").alias("delivery_minutes"),
+                 (F.sum(busy) / 60.0).alias("busy_minutes"), F.max("under_way").cast("int").alias("max_concurrent")))
+
+
 # --- the same questions in DuckDB SQL over the cleaned courier records ---------------
 
 _DELIVERED_ROLLUP = """
@@ -350,6 +384,20 @@ FROM n GROUP BY runner_id
 """)
 
 
+CONCURRENT_DELIVERIES_SQL = with_clean_courier_view("""
+WITH d AS (SELECT runner_id, order_id, duration_min, pickup_time AS a, pickup_time + to_minutes(duration_min) AS b
+           FROM clean_runner_orders WHERE pickup_time IS NOT NULL AND duration_min > 0),
+     s AS (SELECT x.runner_id, x.order_id, COUNT(*) AS under_way
+           FROM d x JOIN d y ON x.runner_id = y.runner_id AND y.a <= x.a AND x.a < y.b GROUP BY ALL),
+     m AS (SELECT *, MAX(b) OVER (PARTITION BY runner_id ORDER BY a, order_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM d)
+SELECT m.runner_id, COUNT(*) AS deliveries, CAST(SUM(duration_min) AS BIGINT) AS delivery_minutes,
+       SUM(GREATEST(0, epoch(b) - epoch(GREATEST(a, COALESCE(before, a))))) / 60.0 AS busy_minutes,
+       CAST(MAX(under_way) AS INTEGER) AS max_concurrent
+FROM m JOIN s ON m.order_id = s.order_id GROUP BY m.runner_id
+""")
+
+
 # --- jobs over a folder of raw tables -------------------------------------------------
 
 def signup_calendar_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,3 +464,7 @@ def cancellations_at(spark: SparkSession, folder: str) -> DataFrame:
 def scorecard_at(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
     return scorecard(t.runners, t.runner_orders, t.customer_orders, t.ratings)
+
+
+def concurrent_deliveries_at(spark: SparkSession, folder: str) -> DataFrame:
+    return concurrent_deliveries(SourceTables(spark, folder).runner_orders)
