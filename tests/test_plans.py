@@ -7,13 +7,15 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tillbook.plans import delivery, ingredients, loyalty, pricing, ratings, runners
+from tillbook.plans import curated, delivery, ingredients, loyalty, pricing, ratings, reconciliation, runners, visits
 
 JOBS = [
     loyalty.total_spend_at, loyalty.first_after_join_at, loyalty.pre_join_rank_matches_at,
     loyalty.customer_summary_at, loyalty.promo_points_at, delivery.change_summary_at,
     delivery.daily_summary_at, delivery.customer_profile_at, runners.speed_at, runners.scorecard_at,
     ingredients.order_list_at, ingredients.usage_at, pricing.net_profit_at, ratings.delivery_report_at,
+    runners.concurrent_deliveries_at, visits.basket_pairs_at, visits.cohort_retention_at, visits.join_effect_at,
+    curated.curated_purchases_at, reconciliation.order_problems_at,
 ]
 
 
@@ -49,6 +51,21 @@ def test_date_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(order_date), LessThan(order_date," in text
 
 
+def test_courier_speeds_share_one_shuffle(spark, sf001):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows shared shuffles only once it has run
+    try:
+        assert "ReusedExchange" in plan_text(runners.speed_at(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+@pytest.mark.parametrize("job", [runners.speed_trend_at, runners.scorecard_at], ids=["speed_trend", "scorecard"])
+def test_courier_records_are_scanned_once(spark, sf001, job):
+    scans = [line for line in plan_text(job(spark, sf001)).splitlines() if line.startswith("Location:")]
+    assert sum("runner_orders.parquet" in line for line in scans) == 1
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     from tillbook.sources import SourceTables
     t = SourceTables(spark, sf001)
