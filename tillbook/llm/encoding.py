@@ -38,9 +38,9 @@ def tokenizer_json(path: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> PieceEncoder:
-    """This worker's encoder for a tokenizer, kept from task to task."""
-    return PieceEncoder(definition)
+def encoder(definition: str, remembered: int = CACHED_PIECES) -> PieceEncoder:
+    """This worker's encoder for a tokenizer, kept from task to task; it remembers so many words."""
+    return PieceEncoder(definition, remembered)
 
 
 def pieces(text: str) -> list[str]:
@@ -67,7 +67,8 @@ def _spelled(tokenizer: Tokenizer, text: str) -> str:
 class PieceEncoder(dict):
     """The ids of pieces with the space before them, as bytes of little-endian 32-bit integers."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = CACHED_PIECES):
+        self._remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -90,7 +91,7 @@ class PieceEncoder(dict):
             ids = self[word] + self._marks[marks]
             if len(self) >= CACHED_MARKED:
                 return ids
-        if len(self) < CACHED_PIECES:
+        if len(self) < self._remembered:
             self[piece] = ids
         return ids
 

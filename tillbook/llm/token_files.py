@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tillbook.llm.encoding import encoder, in_groups, tokenizer_file, tokenizer_json
 from tillbook.llm.storage import shared_folder
 
+#: Words that a worker remembers, some 200 bytes each: more than elsewhere, since encoding is most of the work here.
+REMEMBERED = 1_000_000
 #: Version 2 pages delta-encode integers that have no dictionary. The dictionary
 #: must hold a whole vocabulary of 4-byte ids.
 FILE_OPTIONS = {
@@ -46,7 +48,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
     source = documents.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = encoder(source.value)
+        worker = encoder(source.value, REMEMBERED)
         for batch in batches:
             texts = batch.column(2).to_pylist()
             for a, b in in_groups(texts):
