@@ -24,9 +24,12 @@ def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share; ``n_chars`` follows the text."""
+    """All documents, without the lines that ten or more different texts share; ``n_chars`` follows the text.
+
+    Copies count once here: they stay whole, for the next stage to keep one of them.
+    """
     kind = docs.schema["n_chars"].dataType
-    return drop_shared_lines(docs).withColumn("n_chars", F.char_length("text").cast(kind)).select(docs.columns)
+    return drop_shared_lines(docs, copies_once=True).withColumn("n_chars", F.char_length("text").cast(kind)).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

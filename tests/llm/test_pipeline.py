@@ -18,3 +18,13 @@ def test_stages_keep_what_is_clean(spark, prose, tokenizer_dir, tmp_path):
     assert {r.doc_id: r.text for r in docs.collect()} == {i: t.removesuffix("\nAll rights reserved.") for i, t in texts.items() if i not in (4, 5)}
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(texts) - {2, 3, 4, 5}
+
+
+def test_one_of_many_copies_stays_whole(spark, prose, tmp_path):
+    text = prose(40, 5) + "\n" + prose(40, 6)
+    texts = [text] * 12 + [text.upper() + " "] * 12 + [prose(50, i) + "\nAll rights reserved." for i in range(10, 25)]
+    rows = [(i, t, "en", "s", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert {r.doc_id: r.text for r in docs.collect()} == {0: text} | {i: t.removesuffix("\nAll rights reserved.") for i, t in enumerate(texts) if i >= 24}

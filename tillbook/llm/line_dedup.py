@@ -47,6 +47,13 @@ def line_keys(documents: DataFrame, shortest: int) -> DataFrame:
     return kept.select(hashed(F.col("key")).alias("hash")).select("hash.*")
 
 
+def distinct_texts(documents: DataFrame, shortest: int) -> DataFrame:
+    """``whole``, a hash of all line keys in their order, and the ``line_keys`` of each text as an array, once for all its copies."""
+    texts = documents.select(F.transform(lines(F.col("text")), line_key).alias("keys"))
+    own = F.transform(F.filter(F.array_distinct("keys"), lambda x: F.char_length(x) >= shortest), hashed)
+    return texts.select(hashed(F.col("keys")).alias("whole"), own.alias("hashes")).dropDuplicates(["whole"])
+
+
 class LineRuns:
     """Document counts of lines over all batches added so far."""
 
@@ -83,7 +90,7 @@ class LineRuns:
         return reduce(DataFrame.unionByName, [*self.frequent, *rest]).distinct()
 
 
-def drop_shared_lines(documents: DataFrame, min_documents: int = 10, shortest: int = 1, batches: int = BATCHES) -> DataFrame:
+def drop_shared_lines(documents: DataFrame, min_documents: int = 10, shortest: int = 1, batches: int = BATCHES, copies_once: bool = False) -> DataFrame:
     """Remove every line whose key at least ``min_documents`` documents hold.
 
     A line's key is the line without surrounding ASCII white space, with A to Z in
@@ -92,11 +99,16 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 10, shortest: i
     kept; ``text`` has the lines that stay, joined by line feeds, and ``n_lines``
     and ``n_dropped`` are added. A null text counts as one empty line and becomes
     an empty text. Each row counts as a document; rows with a null id are counted
-    and cleaned too.
+    and cleaned too. With ``copies_once``, documents with the same line keys in the
+    same order count as one, so that a text isn't emptied for having many copies.
     """
     runs = LineRuns(min_documents)
+    texts = stored(distinct_texts(documents, shortest)) if copies_once else None
     for i in range(batches):
-        runs.add(line_keys(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i), shortest))
+        if texts is None:
+            runs.add(line_keys(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i), shortest))
+        else:
+            runs.add(texts.where(F.pmod("whole.key_a", F.lit(batches)) == i).select(F.explode("hashes").alias("hash")).select("hash.*"))
     frequent = stored(runs.result())
     # Which of its lines a document loses is found on the hashes alone; the texts are shuffled once.
     rows = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row"), lines(F.col("text")).alias("lines"))
