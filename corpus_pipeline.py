@@ -19,8 +19,13 @@ from tillbook.llm.storage import stored
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in some language; those without a letter go."""
-    return predict(docs, trained_on(docs)).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Documents whose text is in some language; those without a letter go.
+
+    Where ``lang`` is null it becomes the predicted language, or stays null if no
+    document tells what a language looks like.
+    """
+    found = predict(docs, trained_on(docs)).where(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

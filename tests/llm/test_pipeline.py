@@ -28,3 +28,14 @@ def test_one_of_many_copies_stays_whole(spark, prose, tmp_path):
     for _, stage in corpus_pipeline.STAGES[1:3]:
         docs = stage(spark, docs, str(tmp_path))
     assert {r.doc_id: r.text for r in docs.collect()} == {0: text} | {i: t.removesuffix("\nAll rights reserved.") for i, t in enumerate(texts) if i >= 24}
+
+
+def test_missing_languages_are_predicted(spark):
+    texts = ["der Hund und die Katze sind nicht zu Hause", "the dog and the cat are not at home"]
+    rows = [(i, texts[i % 2], None if i >= 40 else ("de", "en")[i % 2], "s", 1) for i in range(50)] + [(50, "12 !?", None, "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    stage = corpus_pipeline.in_a_language
+    assert {r.doc_id: r.lang for r in stage(spark, docs, "").collect()} == {i: ("de", "en")[i % 2] for i in range(50)}
+    unlabelled = stage(spark, docs.where("doc_id >= 40"), "").collect()
+    assert {r.doc_id: r.lang for r in unlabelled} == dict.fromkeys(range(40, 50))
+    assert stage(spark, docs.limit(0), "").count() == 0

@@ -57,6 +57,10 @@ class LanguageModel:
     prior: np.ndarray
 
 
+class NothingToLearnFrom(ValueError):
+    """No row has both a text and a language."""
+
+
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from rows of ``doc_id``, ``text`` and ``lang``; rows where text or lang is null count for nothing.
 
@@ -66,7 +70,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     labelled = labelled.where("lang is not null and text is not null")
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        raise ValueError("there is no labelled text to learn from")
+        raise NothingToLearnFrom("there is no labelled text to learn from")
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
@@ -98,8 +102,9 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language, to whole texts.
 
-    A text that is null or has no letter gets ``und`` and 0. Only ``text`` is looked
-    at; all other columns are kept, except earlier ones of the two new names.
+    A text that is null or has no letter gets ``und`` and 0; any other text gets null
+    and 0 from a model without languages. Only ``text`` is looked at; all other
+    columns are kept, except earlier ones of the two new names.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in documents.columns if c not in ("lang_pred", "score")]
@@ -108,25 +113,25 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        names = np.array([*model.languages, UNDETERMINED], object)
+        names = np.array([*(model.languages or [None]), UNDETERMINED], object)
         for batch in batches:
             best, sure = [], []
             for rows, data, offsets in text_parts(batch.column(at), PART):
-                sums = np.tile(model.prior, (len(offsets) - 1, 1))
-                for buckets, owner in ngrams(data, offsets):
+                sums = np.tile(model.prior if model.languages else np.zeros(1), (len(offsets) - 1, 1))
+                for buckets, owner in ngrams(data, offsets) if model.languages else ():
                     first = np.flatnonzero(np.diff(owner, prepend=-1))
                     if len(first):
                         sums[owner[first]] += np.add.reduceat(model.weights[buckets], first, dtype=np.float64)
                 odds = np.exp(sums - sums.max(1, keepdims=True))
                 texts = batch.column(at)[rows].to_pylist()
                 letters = np.array([t is not None and any(map(str.isalpha, t)) for t in texts], bool)
-                best.append(np.where(letters, sums.argmax(1), len(model.languages)))
-                sure.append(np.where(letters, 1 / odds.sum(1), 0.0))
+                best.append(np.where(letters, sums.argmax(1), len(names) - 1))
+                sure.append(np.where(letters & bool(model.languages), 1 / odds.sum(1), 0.0))
             if best:
                 new = [pa.array(names[np.concatenate(best)], pa.string()), pa.array(np.concatenate(sure))]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, "lang_pred", "score"])
 
-    schema = read.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    schema = read.withColumns({"lang_pred": F.lit(None).cast("string"), "score": F.lit(0.0)}).schema
     return map_batches(read, score, schema)
 
 
@@ -136,7 +141,11 @@ def held_out(doc_id: Column) -> Column:
 
 
 def trained_on(documents: DataFrame) -> LanguageModel:
-    return train(documents.where(~held_out(F.col("doc_id"))))
+    """A model of the documents that aren't held out; it has no languages if none of them has a text and a language."""
+    try:
+        return train(documents.where(~held_out(F.col("doc_id"))))
+    except NothingToLearnFrom:
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
 
 
 def predict_language_at(spark: SparkSession, folder: str) -> DataFrame:
