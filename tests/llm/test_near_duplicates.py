@@ -50,7 +50,7 @@ def test_classes_and_links(spark, prose, monkeypatch, block):
     got = {r.doc_id: (r.class_id, r.n_links) for r in similar_documents(documents).collect()}
     want = expected(rows)
     assert len(got) == len(rows)
-    assert sum(got[i] == want[i] for i in got) >= 0.98 * len(got)  # the forest finds a pair with a set probability
+    assert sum(got[i] == want[i] for i in got) >= 0.98 * len(got)  # banding finds a pair with a set probability
     clean = without_near_duplicates(documents)
     assert clean.columns == documents.columns
     assert {r.doc_id for r in clean.collect()} == {i for i, (c, _) in got.items() if i == c}

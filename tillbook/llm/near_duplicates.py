@@ -1,11 +1,10 @@
-"""Similarity join of documents on word shingles, with an LSH forest.
+"""Similarity join of documents on word shingles, with MinHash banding.
 
 1. Documents with the same words in the same order are one text from here on.
-2. Each text gets one label for each tree of the forest: a string of one-byte
-   MinHash values. Sorted, a tree's labels are a prefix tree. Texts meet where
-   their labels share a prefix. Matching starts from whole labels and shortens
-   the prefix value by value until a pair at the least similarity meets in some
-   tree with the wanted probability (``recall``).
+2. Each text gets one label in each band: a string of one-byte MinHash values.
+   Texts meet where they have a whole label in common. All labels have the same
+   length, the longest at which a pair at the least similarity meets in some band
+   with the wanted probability (``recall``).
 3. Texts that meet, directly or through others, form clusters. Within a cluster
    every pair that met is verified with its exact Jaccard similarity. Large
    clusters are cut into blocks, and each pair of blocks is a task of its own.
@@ -26,13 +25,14 @@ from tillbook.llm.hashing import mixed, powers, shingles, words
 from tillbook.llm.storage import stored
 
 SHINGLE, THRESHOLD, RECALL = 5, 0.8, 0.998
+#: The bands, and the most values in a label.
 TREES, LABEL_BYTES = 20, 8
 #: Shingles in one block of a cluster; a longer text is a block of its own.
 BLOCK_SHINGLES = 1_000_000
 
 
 def prefix_length(threshold: float, recall: float, trees: int = TREES, longest: int = LABEL_BYTES) -> int:
-    """The longest prefix at which pairs of ``threshold`` meet in some tree with probability ``recall``."""
+    """The longest label at which pairs of ``threshold`` meet in some band with probability ``recall``."""
     length = longest
     while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
         length -= 1
@@ -40,7 +40,7 @@ def prefix_length(threshold: float, recall: float, trees: int = TREES, longest:
 
 
 def labels(runs: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """A label of ``length`` MinHash bytes in each tree, for texts that all have shingles."""
+    """A label of ``length`` MinHash bytes in each band, for texts that all have shingles."""
     low = runs.astype(np.uint32)
     factors = np.random.default_rng(5).integers(0, 1 << 32, (2, TREES, length), dtype=np.uint32) | np.uint32(1)
     out = np.zeros((len(bounds) - 1, TREES), np.int64)
@@ -76,7 +76,7 @@ def signatures(documents: DataFrame, length: int) -> DataFrame:
 
 
 def meetings(texts: DataFrame) -> DataFrame:
-    """Links from each text to the first one under the same prefix, for every tree."""
+    """Links from each text to the first one under the same label, for every band."""
     nodes = texts.select("node", F.posexplode("labels").alias("tree", "label"))
     shared = nodes.groupBy("tree", "label").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     return nodes.join(shared, ["tree", "label"]).select("node", "first").where("node <> first")
