@@ -24,7 +24,7 @@ def test_blocks_find_the_best_rows(high):
     vectors[300:600] = vectors[5]
     queries = np.concatenate((vectors[:30], np.zeros((1, 12), np.int64), np.eye(12, dtype=np.int64)[:1]))
     ids, asked = np.arange(1000), np.arange(len(queries))
-    got = best(ids, vectors, asked, queries, 10)
+    got = best(ids, BitSlicedIndex(vectors), asked, queries, 10)
     want = expected(list(enumerate(vectors)), list(zip(asked.tolist(), queries)), 10)
     assert sorted((q, i, s) for q, i, s in got) == sorted((q, i, s) for q, _, i, s in want)
     assert len(BitSlicedIndex(vectors).candidates(vectors[700], 10)) < 700
@@ -32,7 +32,6 @@ def test_blocks_find_the_best_rows(high):
 
 def test_whole_search(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 90)
-    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 7)
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=8).astype("f4").tolist(), "x") for i in range(400)]
     odd = [(1000, None, ""), (1001, [None] * 8, ""), (1002, [float("nan")] * 8, ""), (None, [1.0] * 8, ""), (1003, [float("inf")], ""), (1100, [2.0], ""), (1104, [], "")]

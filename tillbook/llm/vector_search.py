@@ -10,13 +10,17 @@ rows within it of that value get their exact inner products, which decide.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Rows in one index and queries that one task puts to it; bits of a component that are indexed.
-BLOCK_ROWS, BLOCK_QUERIES, SLICES = 1 << 16, 128, 7
+from tillbook.llm.blocks import Search, against_blocks, matrix
+
+#: Rows in one index, and bits of a component that are indexed.
+BLOCK_ROWS, SLICES = 1 << 16, 7
 SCALE = 1024
 
 
@@ -99,26 +103,22 @@ class BitSlicedIndex:
         return np.flatnonzero(np.unpackbits(found.view(np.uint8), count=len(self.vectors), bitorder="little"))
 
 
-def best(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[int, int, int]]:
+def best(ids: np.ndarray, index: BitSlicedIndex, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[int, int, int]]:
     """Rows (query, row, score) of the ``k`` best rows of one block for each query."""
-    index, out = BitSlicedIndex(vectors), []
+    out = []
     for own, query in zip(query_ids.tolist(), queries, strict=True):
         rows = index.candidates(query, k + int((ids == own).sum()))
         rows = rows[ids[rows] != own]
-        scores = vectors[rows] @ query
+        scores = index.vectors[rows] @ query
         order = np.lexsort((ids[rows], -scores))[:k]
         out += zip([own] * len(order), ids[rows][order].tolist(), scores[order].tolist(), strict=True)
     return out
 
 
-def quantised(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and the vector as integers; rows with a null id, or a null or non-finite component, are left out."""
+def quantised(embeddings: DataFrame, scale: int = SCALE, *others: str) -> DataFrame:
+    """``vec_id``, any ``others`` and the vector as integers; rows with a null id, or a null or non-finite component, are left out."""
     whole = F.expr("vec_id is not null and embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    return embeddings.where(whole).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"))
-
-
-def _each(blocks: int) -> Column:
-    return F.explode(F.expr(f"sequence(0L, {blocks - 1}L)"))
+    return embeddings.where(whole).select("vec_id", *others, F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -127,30 +127,21 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Both have ``vec_id`` (long) and ``vector`` (longs); a shorter vector counts as
     followed by zeros. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``. Ties go to the smaller ``vec_id``, and rows with the query's own id
-    are no candidates. All rows are compared with all queries, block by block: a
-    task holds one block of each. Queries with the same id and vector are one.
+    are no candidates. All rows are compared with all queries, block by block.
+    Queries with the same id and vector are one.
     """
-    row_blocks = -(-vectors.count() // BLOCK_ROWS) or 1
-    query_blocks = -(-queries.count() // BLOCK_QUERIES) or 1
-    rows = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(row_blocks))).withColumn("part", _each(query_blocks))
-    asked = queries.distinct().withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks))).withColumn("block", _each(row_blocks))
-
-    def matrix(table: pa.Table, width: int) -> np.ndarray:
-        lists = table["vector"].combine_chunks()
-        lengths = np.diff(np.asarray(lists.offsets))
-        out = np.zeros((len(lists), width), np.int64)
-        out[np.arange(width) < lengths[:, None]] = np.asarray(lists.flatten())
-        return out
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = []
-        if left.num_rows and right.num_rows:
-            width = max(1, *(int(np.diff(np.asarray(t["vector"].combine_chunks().offsets)).max()) for t in (left, right)))
-            found = best(left["vec_id"].to_numpy(), matrix(left, width), right["vec_id"].to_numpy(), matrix(right, width), k)
-        columns = zip(*found, strict=True) if found else ([], [], [])
-        return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
-
-    found = rows.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInArrow(search, "query_id long, vec_id long, score long")
+
+    def prepare(block: pa.Table) -> Search:
+        ids, index = block["vec_id"].to_numpy(), BitSlicedIndex(matrix(block["vector"]))
+
+        def search(asks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            found = best(ids, index, asks["vec_id"].to_numpy(), matrix(asks["vector"], index.vectors.shape[1]), k)
+            columns = zip(*found, strict=True) if found else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+
+        return search
+
+    found = against_blocks(vectors, queries.distinct(), prepare, "query_id long, vec_id long, score long", BLOCK_ROWS)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
