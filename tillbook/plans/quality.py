@@ -39,7 +39,7 @@ def _profile(df: DataFrame, table: str) -> DataFrame:
         if t != table:
             continue
         c = F.col(column)
-        missing = is_missing(c)
+        missing = is_missing(strip_space(c))
         aggs += [F.count_if(missing).alias(f"{column}_missing"),
                  F.count_if(~missing & F.coalesce(test(c), F.lit(False))).alias(f"{column}_parsed")]
         rows.append(F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
@@ -59,7 +59,7 @@ def data_quality(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFr
 
 
 def _missing_sql(column: str) -> str:
-    return f"({column} IS NULL OR lower(trim({column}, E' \\t')) IN ('', 'null', 'nan', 'none', '-'))"
+    return f"({column} IS NULL OR lower(regexp_replace({column}, '^\\s+|\\s+$', '', 'g')) IN ('', 'null', 'nan', 'none', '-'))"
 
 
 def _quality_sql(table: str, column: str, source: str, parsed: str) -> str:

@@ -151,12 +151,12 @@ def delivery_speeds(runner_orders: DataFrame) -> DataFrame:
     """Speed rows with each delivery's ``position`` and ``previous`` speed within its courier.
 
     Deliveries are ordered by pickup time, then order id, and numbered within
-    clock hours of pickup so a busy courier is split by hour.
+    months of pickup so a busy courier is split by month.
     """
     speeds = (delivery_speed_rows(runner_orders)
-              .withColumn("pickup_hour", F.date_trunc("hour", "pickup_time")))
-    return (ordered_steps(speeds, "runner_id", "pickup_hour", ["pickup_time", "order_id"], "speed_kmh")
-            .drop("pickup_hour"))
+              .withColumn("pickup_month", F.date_trunc("month", "pickup_time")))
+    return (ordered_steps(speeds, "runner_id", "pickup_month", ["pickup_time", "order_id"], "speed_kmh")
+            .drop("pickup_month"))
 
 
 def speed(runner_orders: DataFrame) -> DataFrame:
@@ -170,24 +170,24 @@ def speed_trend(runner_orders: DataFrame) -> DataFrame:
     """Per courier: deliveries, mean speed and the least-squares slope of speed per delivery.
 
     Deliveries are numbered 1 to n in order of pickup time, then order id. They
-    are numbered and summed up within clock hours of pickup; each hour's sums are
+    are numbered and summed up within months of pickup; each month's sums are
     then moved by the number of deliveries before it. The slope is null for a
     single delivery.
     """
-    within = Window.partitionBy("runner_id", "pickup_hour").orderBy("pickup_time", "order_id")
-    earlier = Window.partitionBy("runner_id").orderBy("pickup_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (delivery_speed_rows(runner_orders)
+    within = Window.partitionBy("runner_id", "pickup_month").orderBy("pickup_time", "order_id")
+    earlier = Window.partitionBy("runner_id").orderBy("pickup_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = (delivery_speed_rows(runner_orders)
              .filter(F.col("runner_id").isNotNull())
-             .withColumn("pickup_hour", F.date_trunc("hour", "pickup_time"))
+             .withColumn("pickup_month", F.date_trunc("month", "pickup_time"))
              .withColumn("place", F.row_number().over(within))
-             .groupBy("runner_id", "pickup_hour")
+             .groupBy("runner_id", "pickup_month")
              .agg(F.count(F.lit(1)).alias("rows"), F.sum("speed_kmh").alias("speeds"),
                   F.sum(F.col("place") * F.col("speed_kmh")).alias("weighted"))
              .withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))))
     n = F.col("deliveries").cast("double")
     # Positions 1 to n have mean (n + 1) / 2 and squared deviations that add up to n (n^2 - 1) / 12.
     slope = (F.col("weighted") - (n + 1) / 2 * F.col("speeds")) / (n * (n * n - 1) / 12)
-    return (hours.groupBy("runner_id")
+    return (months.groupBy("runner_id")
             .agg(F.sum("rows").alias("deliveries"), F.sum("speeds").alias("speeds"),
                  F.sum(F.col("weighted") + F.col("before") * F.col("speeds")).alias("weighted"))
             .select("runner_id", "deliveries", (F.col("speeds") / n).alias("avg_speed_kmh"),

@@ -98,10 +98,6 @@ class TableStore:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("append").parquet(self.path(name))
-        return self.read(name)
-
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
