@@ -7,9 +7,11 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tillbook.llm import near_duplicates
 from tillbook.llm.components import connected_components
-from tillbook.llm.near_duplicates import prefix_length, similar_documents, without_near_duplicates
+from tillbook.llm.near_duplicates import forest_links, prefix_length, signatures, similar_documents, without_near_duplicates
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -63,6 +65,21 @@ def test_repeated_rows_null_ids_and_no_rows(spark, no_documents):
     assert similar_documents(no_documents).count() == 0
 
 
+@pytest.mark.parametrize(("changes", "lengths"), [(1, [8]), (8, [8, 6])])
+def test_prefixes_are_shortened_for_less_similar_pairs(spark, prose, changes, lengths):
+    rows = []
+    for seed in range(120):
+        words = prose(400, seed).split()
+        other = ["odd" if i % 50 == 20 and i < 50 * changes else w for i, w in enumerate(words)]
+        rows += [(2 * seed, " ".join(words)), (2 * seed + 1, " ".join(other))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = signatures(documents).withColumnRenamed("doc_id", "node").withColumn("copies", F.lit(1).cast("long"))
+    links, used = forest_links(documents, texts, 0.8, 0.998)
+    assert used == lengths
+    want = sum(len(runs(a) & runs(b)) >= 0.8 * len(runs(a) | runs(b)) for (_, a), (_, b) in zip(rows[::2], rows[1::2]))
+    assert want == 120 and links.agg(F.sum("n_texts")).first()[0] >= 2 * 0.99 * want
+
+
 def test_prefix_shortens_until_recall_is_met():
     assert prefix_length(1.0, 0.999) == near_duplicates.LABEL_BYTES
     lengths = [prefix_length(0.8, r) for r in (0.5, 0.9, 0.99, 0.9999)]
