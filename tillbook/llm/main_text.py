@@ -89,8 +89,8 @@ def unpacked(site: bytes) -> Part:
     return pickle.loads(zlib.decompress(site))
 
 
-def wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``wrapper`` (for ``main_text``) and ``pattern`` (to read) of each site in ``pages`` (``url``, ``html``)."""
+def learnt(pages: DataFrame) -> DataFrame:
+    """``host`` and ``wrapper`` of each site in ``pages`` (``url``, ``html``), as a stored table."""
 
     def rows(sites: dict[str, Part], task: int) -> pa.RecordBatch:
         columns = [pa.array(list(sites)), pa.array([task] * len(sites), pa.int32()), pa.array([packed(s) for s in sites.values()], pa.binary())]
@@ -129,13 +129,18 @@ def wrappers(pages: DataFrame) -> DataFrame:
     while found.agg(F.max("task")).first()[0]:
         dealt = found.withColumn("task", F.floor(F.col("task") / ROUND).cast("int")).repartition("host", "task")
         found = stored(map_batches(dealt.sortWithinPartitions("host", "task"), combine, schema))
+    return found.select("host", "wrapper")
+
+
+def wrappers(pages: DataFrame) -> DataFrame:
+    """``host``, ``wrapper`` and ``pattern``, the wrapper as a readable expression, of each site in ``pages`` (``url``, ``html``)."""
 
     def read_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [pattern(pickle.loads(zlib.decompress(site))) for site in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["host", "wrapper", "pattern"])
 
-    return map_batches(found.select("host", "wrapper"), read_out, "host string, wrapper binary, pattern string")
+    return map_batches(learnt(pages), read_out, "host string, wrapper binary, pattern string")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -148,8 +153,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     and pages without an article, have an empty text. Repeated rows stay.
     """
     kept = [c for c in pages.columns if c not in ("html", "text")]
-    sites = wrappers(pages).select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"))
-    # Wrappers are small, so Spark sends them to the pages where it can; otherwise a site with many pages is split by adaptive execution.
+    sites = learnt(pages).select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"))
+    # Spark sends the wrappers to the pages as long as their files are small; otherwise a site with many pages is split by adaptive execution.
     joined = pages.select(*kept, "html").withColumn("_host", host()).join(sites, "_host", "left").select(*kept, "html", "_wrapper")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
