@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import random
 
-import pytest
-
-from tillbook.llm.quality import score_quality, train
+from tillbook.llm.quality import good_or_not, score_quality, surest, train
 
 
 def corpus(prose, n, seed):
@@ -39,5 +37,16 @@ def test_held_out_documents(spark, prose):
     right = sum(found[r[0]] == (r[4] == 1 and r[5] == 0) for r in fresh)
     assert right >= 0.96 * len(fresh)
     assert score_quality(documents.limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        train(documents, labels.limit(0))
+    # The classifiers hand over unlabelled documents only, from all of them, no more than agreed, and nearly all rightly.
+    taken = surest(documents, good_or_not(labels), model, 60).collect()
+    truth = {r[0]: float(r[4] == 1 and r[5] == 0) for r in rows}
+    assert 60 <= len(taken) <= 120 and {r.taught for r in taken} == {0, 1} and all(r.doc_id % 3 == 0 for r in taken)
+    assert sum(truth[r.doc_id] == r.good for r in taken) >= 0.95 * len(taken)
+
+
+def test_nothing_to_learn_from(spark, prose):
+    documents = spark.createDataFrame([(i, prose(9, i), "en", "s") for i in range(20)], "doc_id long, text string, lang string, source string")
+    alike = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    for labels in (alike, alike.limit(0)):
+        assert (model := train(documents, labels)) is None
+        assert {(r.quality, r.keep) for r in score_quality(documents, model).collect()} == {(None, None)}

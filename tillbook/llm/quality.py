@@ -2,26 +2,30 @@
 
 One classifier sees a text's words, the other what a page shows without reading
 it: language, source, length and layout. Both start from the labelled documents.
-In each round, each passes its most confident predictions for unlabelled
-documents on to the other as labels. At the end both are calibrated and combined
+In each round, both score all unlabelled documents, and each passes those that it is
+surest of on to the other as examples. At the end both are calibrated and combined
 on labelled documents that neither was trained on, and all documents are scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import text_parts
+from tillbook.llm.batches import map_batches, text_parts
 from tillbook.llm.hashing import words
+from tillbook.llm.storage import stored
 
-#: At most about so many labelled and unlabelled documents are learnt from, chosen by a hash of their ids.
-LABELLED, POOL = 30_000, 10_000
+#: At most about so many labelled documents are learnt from, chosen by a hash of their ids, and about so many bytes of their texts.
+LABELLED, LABELLED_BYTES = 30_000, 150_000_000
+#: Unlabelled documents that a classifier hands over in a round at most, the surest of all, half of them good.
+TAKEN = 2_000
 ROUNDS, CONFIDENT = 3, 0.98
 #: A word must be in so many of these documents to count.
 LEAST_DOCUMENTS = 4
@@ -99,6 +103,7 @@ class QualityModel:
     content: View
     page: View
     combined: np.ndarray
+    single: list[np.ndarray] = field(default_factory=list)  # calibration of each classifier by itself
 
     def page_features(self, measures: np.ndarray, langs: list[str | None], sources: list[str | None]) -> np.ndarray:
         columns = [np.searchsorted(e, m) + i * BINS for i, (e, m) in enumerate(zip(self.edges, measures.T, strict=True))]
@@ -115,20 +120,19 @@ class QualityModel:
         found = np.unique(row[known] * len(self.words) + at[known])
         return found % len(self.words), np.searchsorted(found, np.arange(len(bounds)) * len(self.words))
 
-    def score(self, hashes: np.ndarray, bounds: np.ndarray, measures: np.ndarray, langs: list, sources: list) -> np.ndarray:
+    def logits(self, hashes: np.ndarray, bounds: np.ndarray, measures: np.ndarray, langs: list, sources: list) -> np.ndarray:
+        """A column for each classifier."""
         page = self.page_features(measures, langs, sources)
-        logits = [self.content.logits(*self.word_features(hashes, bounds)), self.page.weights[page].sum(1) + self.page.bias]
-        return probability(np.column_stack(logits), self.combined)
+        return np.column_stack([self.content.logits(*self.word_features(hashes, bounds)), self.page.weights[page].sum(1) + self.page.bias])
 
 
-def examples(documents: DataFrame, labels: DataFrame, labelled: int, pool: int) -> pa.Table:
-    """Words, measures, language, source and label (null: none) of a bounded sample of documents."""
-    labels = labels.where("doc_id is not null and quality is not null").select("doc_id", F.expr("double(quality = 1 and coalesce(toxic, 0) = 0)").alias("good"))
-    chance = lambda n, most: F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1.0, most / max(n, 1)) * (1 << 30))
-    # Both samples are bounded, so that they can be sent to every executor.
-    known = labels.where(chance(labels.count(), labelled)).dropDuplicates(["doc_id"])
-    others = documents.select("doc_id").where(chance(documents.count(), pool)).join(labels, "doc_id", "left_anti").distinct().withColumn("good", F.lit(None).cast("double"))
-    chosen = documents.select("doc_id", "text", "lang", "source").join(F.broadcast(known.unionByName(others)), "doc_id")
+def good_or_not(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``good`` (1 or 0): of quality 1 and not toxic."""
+    return labels.where("doc_id is not null and quality is not null").select("doc_id", F.expr("double(quality = 1 and coalesce(toxic, 0) = 0)").alias("good"))
+
+
+def examples(documents: DataFrame, chosen: DataFrame) -> pa.Table:
+    """Words, measures, language and source of the documents in ``chosen`` (``doc_id``, ``good``, ``taught``), which is bounded."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,18 +140,23 @@ def examples(documents: DataFrame, labels: DataFrame, labelled: int, pool: int)
                 hashes, bounds = words(data, offsets)
                 own = pa.array([np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.list_(pa.int64()))
                 measures = pa.array(list(layout(data, offsets, hashes, bounds)), pa.list_(pa.float32()))
-                yield pa.RecordBatch.from_arrays([own, measures, *(batch.column(i)[rows] for i in (1, 2, 3))], ["words", "measures", "lang", "source", "good"])
+                yield pa.RecordBatch.from_arrays([own, measures, *(batch.column(i)[rows] for i in (1, 2, 3, 4))], ["words", "measures", "lang", "source", "good", "taught"])
+
+    schema = "words array<long>, measures array<float>, lang string, source string, good double, taught int"
+    rows = documents.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
+    return rows.select("text", F.col("lang").cast("string"), F.col("source").cast("string"), "good", "taught").mapInArrow(read, schema).toArrow()
 
-    schema = "words array<long>, measures array<float>, lang string, source string, good double"
-    return chosen.select("text", F.col("lang").cast("string"), F.col("source").cast("string"), "good").mapInArrow(read, schema).toArrow()
 
+def labelled_examples(documents: DataFrame, labels: DataFrame, most: int, most_bytes: int) -> pa.Table:
+    size = documents.select("doc_id", F.octet_length("text").alias("size")).join(labels, "doc_id", "left_semi").agg(F.count("*"), F.sum("size")).first()
+    share = min(1.0, most / max(size[0], 1), most_bytes / max(size[1] or 0, 1))
+    known = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).dropDuplicates(["doc_id"])
+    return examples(documents, known.withColumn("taught", F.lit(None).cast("int")))
 
-def train(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED, pool: int = POOL) -> QualityModel:
-    """Learn from ``labels`` (``doc_id``, ``quality``, ``toxic``): good are documents of quality 1 that aren't toxic."""
-    table = examples(documents, labels, labelled, pool)
-    good = table["good"].to_numpy()
-    if len(np.unique(good[~np.isnan(good)])) < 2:
-        raise ValueError("labels must name good documents and others")
+
+def learn(table: pa.Table, held: np.ndarray) -> QualityModel:
+    """Fit both classifiers; rows with ``taught`` are for that one only, and rows in ``held`` only calibrate."""
+    good, taught = table["good"].to_numpy(), np.nan_to_num(table["taught"].to_numpy().astype(float), nan=-1)
     lists = table["words"].combine_chunks()
     hashes, bounds = np.asarray(lists.flatten()).view(np.uint64), np.concatenate(([0], np.cumsum(np.diff(np.asarray(lists.offsets)))))
     table = table.drop_columns(["words"])
@@ -166,40 +175,53 @@ def train(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED, poo
     parts = [model.word_features(hashes[bounds[a] : bounds[min(a + 1000, len(good))]], bounds[a : a + 1001] - bounds[a]) for a in range(0, len(good), 1000)]
     ends = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(b) for _, b in parts]))))
     views = [(np.concatenate([f for f, _ in parts]), ends, len(model.words)), (page.ravel(), np.arange(len(page) + 1) * page.shape[1], model.width)]
-    known = ~np.isnan(good)
-    order = np.random.default_rng(0).permutation(np.flatnonzero(known))
-    held, start = order[: max(2, len(order) // 4)], order[len(order) // 4 :]
-    taught = [np.where(np.isin(np.arange(len(good)), start), good, np.nan) for _ in views]
-    for turn in range(ROUNDS):
-        logits = []
-        for i, (features, ends, size) in enumerate(views):
-            rows = np.flatnonzero(~np.isnan(taught[i]))
-            sizes = np.diff(ends)[rows]
-            stops = np.cumsum(sizes)
-            at = np.arange(stops[-1]) + np.repeat(ends[rows] - stops + sizes, sizes)
-            view = fit(features[at], np.concatenate(([0], stops)), taught[i][rows], size)
-            logits.append(view.logits(features, ends))
-            if i:
-                model.page = view
-            else:
-                model.content = view
-        if turn < ROUNDS - 1:
-            for i, own in enumerate(logits):
-                sure = probability(own, calibrate(own[held], good[held]))
-                other = taught[1 - i]
-                other[~known & (sure >= CONFIDENT)] = 1
-                other[~known & (sure <= 1 - CONFIDENT)] = 0
-    model.combined = calibrate(np.column_stack(logits)[held], good[held])
+    fitted, logits = [], []
+    for i, (features, ends, size) in enumerate(views):
+        rows = np.setdiff1d(np.flatnonzero((taught < 0) | (taught == i)), held)
+        sizes = np.diff(ends)[rows]
+        stops = np.cumsum(sizes)
+        at = np.arange(stops[-1]) + np.repeat(ends[rows] - stops + sizes, sizes)
+        fitted.append(fit(features[at], np.concatenate(([0], stops)), good[rows], size))
+        logits.append(fitted[-1].logits(features, ends)[held])
+    model.content, model.page = fitted
+    model.single = [calibrate(own, good[held]) for own in logits]
+    model.combined = calibrate(np.column_stack(logits), good[held])
     return model
 
 
-def score_quality(documents: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
-    """``doc_id``, ``quality`` (0 to 1) and ``keep`` (at least ``least``) of every whole text.
+def surest(documents: DataFrame, labels: DataFrame, model: QualityModel, taken: int) -> DataFrame:
+    """Unlabelled documents as examples for the classifier that each didn't come from: the surest of all, ``taken`` at most from each."""
+    scored = scores(documents, model, lambda logits: [probability(logits[:, i], beta) for i, beta in enumerate(model.single)], ["content", "page"])
+    scored = stored(scored.where("doc_id is not null and content is not null").join(labels, "doc_id", "left_anti"))
+    out = []
+    for name, other in (("content", 1), ("page", 0)):
+        for good, sure in ((1.0, F.col(name)), (0.0, 1 - F.col(name))):
+            best = scored.where(sure >= CONFIDENT).orderBy(sure.desc(), F.xxhash64("doc_id")).limit(taken // 2)
+            out.append(best.select("doc_id", F.lit(good).alias("good"), F.lit(other).alias("taught")))
+    return reduce(DataFrame.unionByName, out)
 
-    ``documents`` needs ``doc_id``, ``text``, ``lang`` and ``source``. Null texts count as
-    empty; null or unknown languages and sources say nothing. A text without a
-    word gets 0. Each row gets one, repeated rows and null ids too.
+
+def train(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED, taken: int = TAKEN, rounds: int = ROUNDS) -> QualityModel | None:
+    """Learn from ``labels`` (``doc_id``, ``quality``, ``toxic``): good are documents of quality 1 that aren't toxic.
+
+    None if the labelled documents are too few or all alike, so that there is nothing to learn.
     """
+    labels = good_or_not(labels)
+    known = labelled_examples(documents, labels, labelled, LABELLED_BYTES)
+    good = known["good"].to_numpy()
+    order = np.random.default_rng(0).permutation(len(good))
+    held = order[: max(2, len(order) // 4)]
+    if min((len(np.unique(good[rows])) for rows in (held, order[len(held) :])), default=0) < 2:
+        return None
+    model = learn(known, held)
+    for _ in range(rounds - 1):
+        more = examples(documents, surest(documents, labels, model, taken))
+        model = learn(pa.concat_tables([known, more]), held)
+    return model
+
+
+def scores(documents: DataFrame, model: QualityModel, combine: Callable[[np.ndarray], list[np.ndarray]], names: list[str]) -> DataFrame:
+    """``doc_id`` and what ``combine`` makes of both classifiers' logits for every whole text; null for a text without a word."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,12 +229,27 @@ def score_quality(documents: DataFrame, model: QualityModel, least: float = 0.5)
             for rows, data, offsets in text_parts(batch.column(1)):
                 hashes, bounds = words(data, offsets)
                 langs, sources = (batch.column(i)[rows].to_pylist() for i in (2, 3))
-                found = shared.value.score(hashes, bounds, layout(data, offsets, hashes, bounds), langs, sources)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], pa.array(np.where(np.diff(bounds) > 0, found, 0.0))], ["doc_id", "quality"])
+                found = combine(shared.value.logits(hashes, bounds, layout(data, offsets, hashes, bounds), langs, sources))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], *(pa.array(x, mask=np.diff(bounds) == 0) for x in found)], ["doc_id", *names])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     read = documents.select("doc_id", "text", F.col("lang").cast("string"), F.col("source").cast("string"))
-    return read.mapInArrow(score, f"doc_id {kind}, quality double").withColumn("keep", F.col("quality") >= least)
+    return map_batches(read, score, ", ".join([f"doc_id {kind}", *(f"{n} double" for n in names)]))
+
+
+def score_quality(documents: DataFrame, model: QualityModel | None, least: float = 0.5) -> DataFrame:
+    """``doc_id``, ``quality`` (0 to 1) and ``keep`` (at least ``least``) of every whole text.
+
+    ``documents`` needs ``doc_id``, ``text``, ``lang`` and ``source``. Null texts count as
+    empty; null or unknown languages and sources say nothing. A text without a
+    word gets 0. Each row gets one, repeated rows and null ids too. Without a
+    model, both are null.
+    """
+    if model is None:
+        return documents.select("doc_id", F.lit(None).cast("double").alias("quality"), F.lit(None).cast("boolean").alias("keep"))
+    beta = model.combined
+    found = scores(documents, model, lambda logits: [probability(logits, beta)], ["quality"])
+    return found.withColumn("quality", F.coalesce("quality", F.lit(0.0))).withColumn("keep", F.col("quality") >= least)
 
 
 def document_quality_at(spark: SparkSession, folder: str) -> DataFrame:
