@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from tillbook.llm.decontamination import benchmark_matches, clean_documents, hit_words
+from tillbook.llm.decontamination import benchmark_blocks, benchmark_matches, clean_documents, hit_words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -39,8 +39,8 @@ def test_all_windows_are_found(spark):
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, n_words string").repartition(2)
     benchmark = spark.createDataFrame(items + items[:2], "item_id long, text string")
-    for block_words in (1_000_000, 20):
-        got = {r.doc_id: r for r in benchmark_matches(documents, benchmark, block_words=block_words).withColumn("hit", hit_words()).collect()}
+    for block_bytes in (1_000_000, 60):
+        got = {r.doc_id: r for r in benchmark_matches(documents, benchmark, block_bytes=block_bytes).withColumn("hit", hit_words()).collect()}
         for i, text in enumerate(texts):
             want = expected(text, [x for x in items if x[0] is not None])
             assert (got[i].n_words, got[i].hit, sorted({int(m.item_id) for m in got[i].matches})) == want, (i, text)
@@ -56,3 +56,9 @@ def test_longest_match_and_its_place(spark):
     assert [tuple(m) for m in benchmark_matches(documents, benchmark).first().matches] == [("q", 3, 28)]
     assert benchmark_matches(documents, benchmark.limit(0)).first().matches == []
     assert benchmark_matches(documents.limit(0), benchmark).count() == 0
+
+
+def test_a_larger_benchmark_has_more_blocks_of_the_same_size(spark, prose):
+    items = spark.createDataFrame([(i, prose(100, i)) for i in range(300)], "item_id long, text string")
+    counts = [len(benchmark_blocks(items.where(f"item_id < {n}"), 10, 20_000)) for n in (30, 300)]
+    assert counts[0] <= 2 + 30 * 600 // 20_000 and 7 <= counts[1] <= 12

@@ -4,26 +4,32 @@ Each batch of documents is a shard. Its suffix array sorts the places where a ru
 of words begins that all occur in the benchmark: no other place can match. Every
 suffix of every benchmark item is then looked up by binary search, and matches
 that follow each other are joined to the longest verbatim match.
+
+The benchmark's suffixes are made in tasks and stored in blocks of bounded size.
+Spark copies these files to every executor, whose workers search for one block
+at a time, so that memory doesn't grow with the benchmark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import WORDS_BYTES, map_batches, text_parts
+from tillbook.llm.batches import WORDS_BYTES, map_batches, text_parts, whole_groups
 from tillbook.llm.hashing import words
+from tillbook.llm.storage import stored
 
 #: Words in which a match must agree at least; a shorter item must occur whole.
 WINDOW = 10
-#: Benchmark words that are broadcast and searched for at once. A larger benchmark takes more passes.
-BLOCK_WORDS = 2_000_000
+#: Bytes of benchmark text that are searched for at once; a longer item goes alone.
+BLOCK_BYTES = 4_000_000
 MATCHES = "array<struct<item_id: string, start: int, words: int>>"
 
 
@@ -38,6 +44,17 @@ class Suffixes:
     places: np.ndarray
     names: list[str]
 
+    def row(self) -> pa.RecordBatch:
+        """The block as one row, to be stored."""
+        arrays = [pa.array([getattr(self, f.name).tobytes()], pa.binary()) for f in fields(self)[:-1]]
+        return pa.RecordBatch.from_arrays([*arrays, pa.array([self.names], pa.list_(pa.string()))], [f.name for f in fields(self)])
+
+    @classmethod
+    def read(cls, path: str, size: int) -> Suffixes:
+        row = pq.read_table(path)
+        kinds = {"vocabulary": np.uint64, "keys": f"S{4 * size}"}
+        return cls(*(np.frombuffer(row[f.name][0].as_buffer(), kinds.get(f.name, np.int64)) for f in fields(cls)[:-1]), row["names"][0].as_py())
+
 
 def as_bytes(numbers: np.ndarray) -> np.ndarray:
     """Rows of word numbers as fixed-width strings that sort in the same order."""
@@ -104,26 +121,29 @@ def search(data: np.ndarray, offsets: np.ndarray, wanted: Suffixes, size: int) -
     return np.diff(bounds), np.stack([rows[new, 0], rows[new, 1], rows[new, 2], rows[last, 2] + rows[last, 3] - rows[new, 2]], 1)
 
 
-def benchmark_blocks(benchmark: DataFrame, size: int, block_words: int) -> Iterator[Broadcast]:
-    """Suffixes of the benchmark in broadcasts of at most about ``block_words`` words."""
-    names, texts, held = [], [], 0
-
-    def block() -> Iterator[Broadcast]:
-        if found := benchmark_suffixes(pa.array(texts, pa.string()), names, size):
-            yield benchmark.sparkSession.sparkContext.broadcast(found)
-
+def benchmark_blocks(benchmark: DataFrame, size: int, block_bytes: int) -> list[str]:
+    """Names of files on every executor that each hold the suffixes of some benchmark items."""
     rows = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
-    for name, text in rows.toLocalIterator():
-        names.append(name)
-        texts.append(text)
-        held += len(text) // 2
-        if held >= block_words:
-            yield from block()
-            names, texts, held = [], [], 0
-    yield from block()
-
-
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
+    blocks = -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes) or 1
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int"))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["block"]):
+            edges = [0, *(np.flatnonzero(np.diff(table["block"].to_numpy())) + 1).tolist(), len(table)]
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                part = table.slice(a, b - a)
+                if found := benchmark_suffixes(part["text"].combine_chunks(), part["item_id"].to_pylist(), size):
+                    yield found.row()
+
+    schema = "vocabulary binary, keys binary, sizes binary, items binary, places binary, names array<string>"
+    files = stored(map_batches(dealt.repartitionById(blocks, "block").sortWithinPartitions("block"), build, schema)).where("names is not null")
+    paths = sorted({row.path for row in files.select(F.input_file_name().alias("path")).collect()})
+    for path in paths:
+        benchmark.sparkSession.sparkContext.addFile(path)
+    return [path.rsplit("/", 1)[-1] for path in paths]
+
+
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``n_words`` and ``matches`` to documents: item, first word and number of words of each longest match.
 
     Words are runs of ASCII letters and digits and of non-ASCII characters; A to Z
@@ -134,24 +154,27 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, size: int = WI
     earlier ones of the two new names.
     """
     kept = [c for c in documents.columns if c not in ("n_words", "matches")]
-    blocks = list(benchmark_blocks(benchmark, size, block_words))
+    blocks = benchmark_blocks(benchmark, size, block_bytes)
     at = kept.index("text")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, block = "", None
         for batch in batches:
-            counts, matches = [], []
-            for _, data, offsets in text_parts(batch.column(at), WORDS_BYTES):
-                part: list[list[dict]] = [[] for _ in offsets[1:]]
-                sizes = np.diff(words(data, offsets)[1]) if not blocks else None
-                for block in blocks:
-                    sizes, rows = search(data, offsets, block.value, size)
-                    for text, item, start, length in rows.tolist():
-                        part[text].append({"item_id": block.value.names[item], "start": start, "words": length})
-                counts.append(sizes)
-                matches += part
-            if counts:
-                kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("words", pa.int32())]))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(counts).astype(np.int64)), pa.array(matches, kind)], [*batch.schema.names, "n_words", "matches"])
+            counts = np.zeros(len(batch), np.int64)
+            matches: list[list[dict]] = [[] for _ in range(len(batch))]
+            for own in blocks or [""]:
+                if own != name:
+                    block = None  # gone before the next one comes
+                    name, block = own, Suffixes.read(SparkFiles.get(own), size)
+                for rows, data, offsets in text_parts(batch.column(at), WORDS_BYTES):
+                    if block is None:
+                        counts[rows] = np.diff(words(data, offsets)[1])
+                        continue
+                    counts[rows], found = search(data, offsets, block, size)
+                    for text, item, start, length in found.tolist():
+                        matches[rows.start + text].append({"item_id": block.names[item], "start": start, "words": length})
+            kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("words", pa.int32())]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts), pa.array(matches, kind)], [*batch.schema.names, "n_words", "matches"])
 
     read = documents.select(*kept)
     schema = read.withColumns({"n_words": F.lit(0).cast("long"), "matches": F.lit(None).cast(MATCHES)}).schema
