@@ -5,8 +5,8 @@ of documents adds one run to level 0. As soon as a level has ``FANOUT`` runs,
 they are merged into one run of the next level, so that a store of n batches has
 about ``FANOUT`` runs on each of log(n) levels and every count is rewritten that
 often at most. Lines that a merge shows to be frequent leave the counting runs
-for runs of their own. From then on a new batch is first anti-joined with
-those, so it never counts such a line again.
+for runs of their own. From then on a new batch is anti-joined with those before
+it becomes a run, so such a line is never stored again.
 
 Only DataFrame functions are used. Line keys are two independent 64-bit hashes.
 """
@@ -40,18 +40,12 @@ def lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def line_keys(documents: DataFrame, shortest: int) -> DataFrame:
-    """One row for each document and distinct line key of at least ``shortest`` characters."""
-    keys = F.array_distinct(F.transform(lines(F.col("text")), line_key))
-    kept = documents.select(F.explode(keys).alias("key")).where(F.char_length("key") >= shortest)
-    return kept.select(hashed(F.col("key")).alias("hash")).select("hash.*")
-
-
-def distinct_texts(documents: DataFrame, shortest: int) -> DataFrame:
-    """``whole``, a hash of all line keys in their order, and the ``line_keys`` of each text as an array, once for all its copies."""
-    texts = documents.select(F.transform(lines(F.col("text")), line_key).alias("keys"))
+def hashed_lines(documents: DataFrame, shortest: int, batches: int) -> DataFrame:
+    """Each document's ``row``, ``whole``, a hash of all its line keys in their order, ``hashes`` of the distinct ones, and ``batch``."""
+    row = F.xxhash64("doc_id", "text")
+    texts = documents.select(row.alias("row"), F.transform(lines(F.col("text")), line_key).alias("keys"))
     own = F.transform(F.filter(F.array_distinct("keys"), lambda x: F.char_length(x) >= shortest), hashed)
-    return texts.select(hashed(F.col("keys")).alias("whole"), own.alias("hashes")).dropDuplicates(["whole"])
+    return texts.select("row", hashed(F.col("keys")).alias("whole"), own.alias("hashes"), F.pmod(F.xxhash64("keys"), F.lit(batches)).cast("int").alias("batch"))
 
 
 class LineRuns:
@@ -63,10 +57,11 @@ class LineRuns:
         self.frequent: list[DataFrame] = []
 
     def add(self, keys: DataFrame) -> None:
-        """Count a batch of ``line_keys``: lines already known to be frequent are left out, the rest makes a new run."""
+        """Count a batch of keys, one for each line of a document: those already known to be frequent are left out, the rest makes a new run."""
+        counts = keys.groupBy(*KEY).agg(F.count("*").alias("n"))  # first of all, so that a very common line is one row of each task
         for known in self.frequent:
-            keys = keys.join(known, KEY, "left_anti")
-        self._put(0, keys.groupBy(*KEY).agg(F.count("*").alias("n")))
+            counts = counts.join(known, KEY, "left_anti")
+        self._put(0, counts)
 
     def _put(self, level: int, counts: DataFrame) -> None:
         run = stored(counts.repartition(*KEY).sortWithinPartitions(*KEY))
@@ -103,17 +98,16 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 10, shortest: i
     same order count as one, so that a text isn't emptied for having many copies.
     """
     runs = LineRuns(min_documents)
-    texts = stored(distinct_texts(documents, shortest)) if copies_once else None
+    # The texts are read twice: here to hash their lines, and at the end to drop some.
+    found = stored(hashed_lines(documents, shortest, batches), "batch")
     for i in range(batches):
-        if texts is None:
-            runs.add(line_keys(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i), shortest))
-        else:
-            runs.add(texts.where(F.pmod("whole.key_a", F.lit(batches)) == i).select(F.explode("hashes").alias("hash")).select("hash.*"))
+        batch = found.where(F.col("batch") == i)
+        batch = batch.dropDuplicates(["whole"]) if copies_once else batch
+        runs.add(batch.select(F.explode("hashes").alias("hash")).select("hash.*"))
     frequent = stored(runs.result())
     # Which of its lines a document loses is found on the hashes alone; the texts are shuffled once.
+    lost = found.select("row", F.explode("hashes").alias("hash")).select("row", "hash.*").join(frequent, KEY).groupBy("row").agg(F.collect_set("key_a").alias("lost"))
     rows = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row"), lines(F.col("text")).alias("lines"))
-    keys = rows.select("row", F.explode(F.array_distinct(F.transform("lines", lambda x: hashed(line_key(x))))).alias("hash"))
-    lost = keys.select("row", "hash.*").join(frequent, KEY).groupBy("row").agg(F.collect_set("key_a").alias("lost"))
     joined = rows.join(lost, "row", "left")
     stays = F.filter("lines", lambda x: ~F.array_contains("lost", F.xxhash64(line_key(x))))
     joined = joined.withColumn("kept", F.when(F.col("lost").isNull(), F.col("lines")).otherwise(stays))

@@ -24,9 +24,10 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{sc.getCheckpointDir()}/{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, *by: str) -> DataFrame:
     """``df`` written once as Parquet and read back, so that later steps neither
-    repeat its work nor depend on the executors that did it."""
+    repeat its work nor depend on the executors that did it. Filters on the last
+    columns, if named in ``by``, then read only the files that they need."""
     folder = shared_folder(df.sparkSession)
-    df.write.parquet(folder)
+    df.write.partitionBy(*by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
