@@ -126,23 +126,28 @@ class QualityModel:
         return np.column_stack([self.content.logits(*self.word_features(hashes, bounds)), self.page.weights[page].sum(1) + self.page.bias])
 
 
+def short(hashes: np.ndarray) -> np.ndarray:
+    """The upper half of each hash, which tells words well enough apart and takes half the memory."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
 def good_or_not(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``good`` (1 or 0): of quality 1 and not toxic."""
     return labels.where("doc_id is not null and quality is not null").select("doc_id", F.expr("double(quality = 1 and coalesce(toxic, 0) = 0)").alias("good"))
 
 
 def examples(documents: DataFrame, chosen: DataFrame) -> pa.Table:
-    """Words, measures, language and source of the documents in ``chosen`` (``doc_id``, ``good``, ``taught``), which is bounded."""
+    """Words (as ``short`` hashes), measures, language and source of the documents in ``chosen`` (``doc_id``, ``good``, ``taught``), which is bounded."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_parts(batch.column(0)):
                 hashes, bounds = words(data, offsets)
-                own = pa.array([np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.list_(pa.int64()))
+                own = pa.array([np.unique(short(hashes[a:b])).view(np.int32) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.list_(pa.int32()))
                 measures = pa.array(list(layout(data, offsets, hashes, bounds)), pa.list_(pa.float32()))
                 yield pa.RecordBatch.from_arrays([own, measures, *(batch.column(i)[rows] for i in (1, 2, 3, 4))], ["words", "measures", "lang", "source", "good", "taught"])
 
-    schema = "words array<long>, measures array<float>, lang string, source string, good double, taught int"
+    schema = "words array<int>, measures array<float>, lang string, source string, good double, taught int"
     rows = documents.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
     return rows.select("text", F.col("lang").cast("string"), F.col("source").cast("string"), "good", "taught").mapInArrow(read, schema).toArrow()
 
@@ -158,8 +163,8 @@ def learn(table: pa.Table, held: np.ndarray) -> QualityModel:
     """Fit both classifiers; rows with ``taught`` are for that one only, and rows in ``held`` only calibrate."""
     good, taught = table["good"].to_numpy(), np.nan_to_num(table["taught"].to_numpy().astype(float), nan=-1)
     lists = table["words"].combine_chunks()
-    hashes, bounds = np.asarray(lists.flatten()).view(np.uint64), np.concatenate(([0], np.cumsum(np.diff(np.asarray(lists.offsets)))))
-    table = table.drop_columns(["words"])
+    hashes, bounds = np.asarray(lists.flatten()).view(np.uint32), np.concatenate(([0], np.cumsum(np.diff(np.asarray(lists.offsets)))))
+    table, lists = table.drop_columns(["words"]), None
     # Each document has a word once, so a word of n documents is n times in a row when sorted.
     found = np.sort(hashes)
     found = np.unique(found[LEAST_DOCUMENTS - 1 :][found[LEAST_DOCUMENTS - 1 :] == found[: len(found) - LEAST_DOCUMENTS + 1]])
@@ -174,6 +179,7 @@ def learn(table: pa.Table, held: np.ndarray) -> QualityModel:
     page = model.page_features(measures, langs, sources)
     parts = [model.word_features(hashes[bounds[a] : bounds[min(a + 1000, len(good))]], bounds[a : a + 1001] - bounds[a]) for a in range(0, len(good), 1000)]
     ends = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(b) for _, b in parts]))))
+    del hashes
     views = [(np.concatenate([f for f, _ in parts]), ends, len(model.words)), (page.ravel(), np.arange(len(page) + 1) * page.shape[1], model.width)]
     fitted, logits = [], []
     for i, (features, ends, size) in enumerate(views):
@@ -229,7 +235,7 @@ def scores(documents: DataFrame, model: QualityModel, combine: Callable[[np.ndar
             for rows, data, offsets in text_parts(batch.column(1)):
                 hashes, bounds = words(data, offsets)
                 langs, sources = (batch.column(i)[rows].to_pylist() for i in (2, 3))
-                found = combine(shared.value.logits(hashes, bounds, layout(data, offsets, hashes, bounds), langs, sources))
+                found = combine(shared.value.logits(short(hashes), bounds, layout(data, offsets, hashes, bounds), langs, sources))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[rows], *(pa.array(x, mask=np.diff(bounds) == 0) for x in found)], ["doc_id", *names])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
