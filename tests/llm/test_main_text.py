@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tillbook.llm.main_text import article, main_text, wrappers
+from tillbook.llm.main_text import article, main_text, packed, wrappers
 from tillbook.llm.page_parts import aligned, fold, parse, pattern, unite
 
 
@@ -24,6 +24,12 @@ def test_texts_differ_parts_repeat_or_are_missing():
     assert pattern(site) == "(<h2>*</> <p>*</>+)+"
 
 
+def test_wrappers_do_not_grow_with_their_pages():
+    pages = [f"<h1>{i}</h1><p>{i}<p>x" for i in range(400)]
+    small, large = (packed(site_of(*pages[:n])) for n in (20, 400))
+    assert len(large) <= len(small) + 20
+
+
 def test_every_page_fits_its_wrapper():
     rng = random.Random(6)
 

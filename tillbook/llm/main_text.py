@@ -51,7 +51,7 @@ def area(key: str) -> tuple[int, bool]:
 
 def choose(page: list[Part], site: list[Part] | None, inside: int, chosen: dict[int, list[int]]) -> None:
     """Sort the places of a page's texts by how surely they belong to the article."""
-    for known, own in aligned(site, page) if site is not None else ((None, p) for p in page):
+    for known, own in aligned(site, page, fixed=True) if site is not None else ((None, p) for p in page):
         if own is None:
             continue
         part = known or own
@@ -81,6 +81,11 @@ def host(url: str = "url") -> Column:
 
 
 def packed(site: Part) -> bytes:
+    parts = [site]
+    while parts:
+        part = parts.pop()
+        part.places = []  # those of its first page
+        parts += part.parts
     return zlib.compress(pickle.dumps(site, pickle.HIGHEST_PROTOCOL), 1)
 
 

@@ -149,7 +149,8 @@ def unite(one: Part, other: Part, pages: int = 0) -> None:
     """Let ``one`` stand for both; ``pages`` is how many pages ``other`` adds."""
     one.many |= other.many
     one.pages += pages
-    one.places += other.places
+    if not pages:  # a wrapper doesn't grow with the texts of its pages
+        one.places += other.places
     if one.key == TEXT:
         one.chars, one.linked = one.chars + other.chars, one.linked + other.linked
         if one.text is None or one.text != other.text:
@@ -216,15 +217,15 @@ def fold(part: Part) -> Part:
     return part
 
 
-def aligned(one: list[Part], other: list[Part]) -> Iterator[tuple[Part | None, Part | None]]:
-    """Parts of both in order, those that match as pairs and all others alone."""
+def aligned(one: list[Part], other: list[Part], fixed: bool = False) -> Iterator[tuple[Part | None, Part | None]]:
+    """Parts of both in order, those that match as pairs and all others alone; with ``fixed``, ``one`` isn't changed."""
     keys, own = [p.key for p in one], [p.key for p in other]
     if keys == own:
         yield from zip(one, other, strict=True)
         return
     groups = frozenset(k for k in (*keys, *own) if k[0] == "(")
     if groups:
-        one, other = repeats_joined(one, groups), repeats_joined(other, groups)
+        one, other = one if fixed else repeats_joined(one, groups), repeats_joined(other, groups)
         keys, own = [p.key for p in one], [p.key for p in other]
     tags = set(keys)  # a row that was shortened has tags without names
     own = [k if k in tags or k.split(" ")[0] not in tags else k.split(" ")[0] for k in own]
