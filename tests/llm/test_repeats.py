@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from tillbook.llm.repeats import without_repeats
+from tillbook.llm.repeats import repeat_groups, segments, without_repeats
 
 
 def expected(texts, length):
@@ -52,3 +53,50 @@ def test_repeated_rows_null_ids_and_no_rows(spark, prose, no_documents):
     got = without_repeats(spark.createDataFrame(rows, no_documents.schema), 100).collect()
     assert sorted((r.doc_id or 0, len(r.kept)) for r in got) == [(0, 0), (0, 0), (1, 0), (1, 0), (2, len(rows[-1][1]))]
     assert without_repeats(no_documents).count() == 0
+
+
+def maximal(texts, length):
+    """Places of each string that occurs again and has different neighbours on both sides."""
+    found = {}
+    for size in range(length, max(map(len, texts)) + 1):
+        places = defaultdict(list)
+        for i, t in enumerate(texts):
+            for at in range(len(t) - size + 1):
+                places[t[at : at + size]].append((i, at))
+        again = {w: p for w, p in places.items() if len(p) > 1}
+        if not again:
+            break
+        for w, where in again.items():
+            before = {texts[i][at - 1] if at else (i, at) for i, at in where}
+            after = {texts[i][at + size] if at + size < len(texts[i]) else (i, at) for i, at in where}
+            if len(before) > 1 and len(after) > 1:
+                found[w] = set(where)
+    return found
+
+
+@pytest.mark.parametrize("group", [20_000, 0])
+def test_groups_hold_all_occurrences_of_maximal_repeats(spark, prose, group):
+    passage, length = prose(30, 1), 60
+    texts = [prose(12, 10 + i) + passage[a:b] + prose(9, 50 + i) for i, (a, b) in enumerate([(0, 90), (0, 90), (10, 100), (20, 130), (0, 140), (0, 140), (15, 85)])]
+    texts += [prose(20, 90) + prose(20, 91) + prose(20, 90), "ab" * 100]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    groups = defaultdict(set)
+    for r in repeat_groups(documents, length, group).collect():
+        groups[r.repeat, r.n_bytes].add((r.doc_id, r.start))
+    listed = {}
+    for (_, size), places in groups.items():
+        (string,) = {texts[i][at : at + size] for i, at in places}
+        listed[string] = places
+        assert size >= length and places == {(i, at) for i, t in enumerate(texts) for at in range(len(t)) if t.startswith(string, at)}
+    if group:
+        want = maximal(texts[:-1], length)
+        whole = {w for w in want if len(segments(np.frombuffer(w.encode(), np.uint8), length)[0]) == 1}
+        assert whole and all(listed.get(w) == want[w] for w in whole)
+    covered = [{b for (_, size), places in groups.items() for j, at in places if i == j for b in range(at, at + size)} for i in range(len(texts))]
+    assert [len(c) for c in covered] == [gone for _, gone, _ in expected([t.encode() for t in texts], length)]
+
+
+def test_millions_of_one_letter(spark, prose):
+    rows = [(0, "a" * 20_000_000), (1, prose(100, 1) + "b" * 500), (2, prose(400_000, 2)), (3, "abc" * 1_000_000)]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: len(r.kept) for r in got} == {0: 0, 1: len(prose(100, 1)), 2: len(rows[2][1]), 3: 0}

@@ -3,19 +3,20 @@
 Any two equal windows of ``length`` bytes have the same smallest hash among their
 short strings, the window's anchor. So a text is cut into segments of successive
 windows with one anchor. Only segments whose anchor occurs again elsewhere are
-looked at, and all that share an anchor meet in one group.
+looked at. Of equal segments one is compared for all; the others share an anchor
+and meet in one group.
 
 There, the suffixes that begin at the anchor are sorted and their common prefixes
 taken. A scan with a stack visits every interval of the common-prefix tree: all
 suffixes that agree for so many bytes, not just neighbours. Within an interval
-the text to the left is compared: where it differs at once, the strings are
-maximal as they are; otherwise the repeat reaches as far to the left as two
-occurrences agree.
+a second scan does the same with the text to the left. Each set of occurrences
+that differ in the next byte on both sides is a maximal repeat, and the removed
+spans are what these cover.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from tillbook.llm.storage import stored
 LENGTH, ANCHOR = 400, 32
 #: An anchor with more segments than this has its windows compared by hash instead of in one group.
 GROUP = 20_000
+#: Windows of a text that are hashed at once, and the most in one segment, as where one letter goes on and on.
+PIECE, WINDOWS = 1 << 20, 4096
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -41,15 +44,19 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
-def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first window, number of windows, and whether the anchor occurs twice, of a text's segments."""
-    hashes = RangeHashes(data).of(slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None))
+def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Anchor, first window, number of windows, hash, and whether the anchor occurs twice, of a text's segments."""
+    ranges = RangeHashes(data)
+    hashes = ranges.of(slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None))
     least = sliding_minimum(hashes, length - ANCHOR + 1)
-    first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    run = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    within = np.arange(len(least)) - np.repeat(run, np.diff(np.append(run, len(least))))
+    first = np.flatnonzero(within % WINDOWS == 0)
     count = np.diff(np.append(first, len(least)))
     leaves = hashes[: len(least)] == least  # the anchor is at the window's start, and not in the next one
     leaves[first + count - 1] = False
-    return least[first].view(np.int64), first, count, np.add.reduceat(leaves, first, dtype=np.int64) > 0
+    codes = ranges.of(first, first + count + length - 1)
+    return least[first].view(np.int64), first, count, codes.view(np.int64), np.add.reduceat(leaves, first, dtype=np.int64) > 0
 
 
 def rows_of(data: np.ndarray, at: np.ndarray, step: int, stop: np.ndarray, width: int) -> np.ndarray:
@@ -88,65 +95,96 @@ class LeftTexts:
         self.levels = [np.pad(x, (0, len(same) - len(x))) for x in self.levels]
         self.table = np.stack(self.levels)
 
-    def longest(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The members in their order, and for each the most that it shares with any other."""
+    def ordered(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The members in the order of their left texts, and how much each shares with the one before it."""
         rank = self.rank[members]
         order = np.argsort(rank)
         rank = rank[order]
         low, high = rank[:-1] + 1, rank[1:] + 1
         level = np.frexp((high - low).astype(float))[1] - 1
         shared = np.minimum(self.table[level, low], self.table[level, high - (1 << level)])
-        return members[order], np.maximum(np.append(shared, 0), np.insert(shared, 0, 0))
+        return members[order], np.insert(shared, 0, -1)
 
 
-def intervals(prefixes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(common bytes, first, last) of all intervals of the common-prefix tree with at least ``ANCHOR`` bytes."""
+def intervals(prefixes: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+    """(common bytes, first, last) of all intervals of the common-prefix tree with at least ``least`` bytes."""
     stack: list[tuple[int, int]] = []
-    for i, shared in enumerate([*prefixes[1:].tolist(), 0]):
+    for i, shared in enumerate([*prefixes[1:].tolist(), -1]):
         first = i
         while stack and stack[-1][0] > shared:
             size, first = stack.pop()
             yield size, first, i
-        if shared >= ANCHOR and (not stack or stack[-1][0] < shared):
+        if shared >= least and (not stack or stack[-1][0] < shared):
             stack.append((shared, first))
 
 
-def repeats(anchors: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(segment, start, end) of maximal repeats of at least ``length`` bytes between the given segments, all occurrences of each."""
-    hashes = RangeHashes(data)
-    owner = np.repeat(np.arange(len(anchors)), np.diff(offsets))
-    size = max(0, len(data) - ANCHOR + 1)
-    at = np.flatnonzero(hashes.of(slice(0, size), slice(ANCHOR, None)).view(np.int64) == anchors[owner[:size]])
-    at = at[at + ANCHOR <= offsets[owner[at] + 1]]
-    owner = owner[at]
-    left, right = np.maximum(offsets[owner], at - length + ANCHOR), np.minimum(offsets[owner + 1], at + length)
-    # Occurrences with all their surroundings in common need one entry in the suffix array.
-    around = np.stack([hashes.of(left, at), hashes.of(at, right), (at - left).astype(np.uint64)], 1)
-    _, one, same, count = np.unique(around, axis=0, return_index=True, return_inverse=True, return_counts=True)
-    again = np.flatnonzero((count[same.ravel()] > 1) & (right - left >= length))
-    out = [(again, left[again], right[again])]
-    at_one, left_one, right_one = at[one], left[one], right[one]
-    order, prefixes = sorted_with_prefixes(rows_of(data, at_one, 1, right_one, length), right_one - at_one)
-    # Only entries that share an anchor with a neighbour can be repeats.
-    near = (prefixes >= ANCHOR) | np.append(prefixes[1:] >= ANCHOR, False)
-    if near.any():
+def beside_equal(shared: np.ndarray, least: int) -> np.ndarray:
+    """Which of some sorted strings share at least ``least`` bytes with the one before or after."""
+    return (shared >= least) | np.append(shared[1:] >= least, False)
+
+
+class SharedAnchors:
+    """All places of the anchors of some segments; those with all their surroundings in common are one entry."""
+
+    def __init__(self, anchors: np.ndarray, copied: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int):
+        self.data, self.offsets, self.length = data, offsets, length
+        self.hashes = RangeHashes(data)
+        owner = np.repeat(np.arange(len(anchors)), np.diff(offsets))
+        size = max(0, len(data) - ANCHOR + 1)
+        at = np.flatnonzero(self.hashes.of(slice(0, size), slice(ANCHOR, None)).view(np.int64) == anchors[owner[:size]])
+        self.at = at = at[at + ANCHOR <= offsets[owner[at] + 1]]
+        self.owner = owner = owner[at]
+        left, right = np.maximum(offsets[owner], at - length + ANCHOR), np.minimum(offsets[owner + 1], at + length)
+        around = np.stack([self.hashes.of(left, at), self.hashes.of(at, right), (at - left).astype(np.uint64)], 1)
+        _, one, entry, count = np.unique(around, axis=0, return_index=True, return_inverse=True, return_counts=True)
+        self.entry = entry.ravel()
+        self.first, self.left, self.right = at[one], left[one], right[one]
+        self.often = count > 1
+        self.often[self.entry[copied[owner]]] = True
+
+    def repeats(self) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Maximal repeats: how far each goes to the left and right of the anchor, and its entries."""
+        at, length = self.first, self.length
+        before, after = at - self.left, self.right - at
+        for entry in np.flatnonzero(self.often & (before + after >= length)):
+            yield int(before[entry]), int(after[entry]), np.array([entry])
+        order, prefixes = sorted_with_prefixes(rows_of(self.data, at, 1, self.right, length), after)
+        near = beside_equal(prefixes, ANCHOR)
+        if not near.any():
+            return
         order, prefixes = order[near], prefixes[near]
-        lefts = LeftTexts(rows_of(data, at_one[order] - 1, -1, left_one[order], length - ANCHOR), at_one[order] - left_one[order])
-        # All repeats of an entry hold its anchor, so together they are one run: how far it goes to either side.
-        before, after = np.zeros(len(one), np.int64), np.zeros(len(one), np.int64)
-        for shared, first, last in intervals(prefixes):
-            members, agree = lefts.longest(np.arange(first, last + 1))
-            long = agree + shared >= length
-            if long.any():
-                entry = order[members[long]]
-                before[entry] = np.maximum(before[entry], agree[long])
-                after[entry] = np.maximum(after[entry], shared)
-        which = np.flatnonzero(after[same.ravel()])  # what holds for an entry holds for all with the same surroundings
-        entry = same.ravel()[which]
-        out.append((which, at[which] - before[entry], at[which] + after[entry]))
-    which, start, end = (np.concatenate(x) for x in zip(*out, strict=True))
-    which = owner[which]
-    return joined(which, start - offsets[which], end - offsets[which])
+        lefts = LeftTexts(rows_of(self.data, at[order] - 1, -1, self.left[order], length - ANCHOR), before[order])
+        for shared, first, last in intervals(prefixes, ANCHOR):
+            members, agree = lefts.ordered(np.arange(first, last + 1))
+            near = beside_equal(agree, length - shared)
+            if not near.any():
+                continue
+            members, agree = members[near], agree[near]
+            for left, a, b in intervals(agree, length - shared):
+                inside = members[a : b + 1]
+                if prefixes[inside.min() + 1 : inside.max() + 1].min() == shared:  # else all go on alike to the right
+                    yield left, shared, order[inside]
+
+    def spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(segment, start, end) of what the repeats cover. All of an entry hold its anchor, so they are one run."""
+        before, after = np.zeros(len(self.first), np.int64), np.zeros(len(self.first), np.int64)
+        for left, right, entries in self.repeats():
+            before[entries] = np.maximum(before[entries], left)
+            after[entries] = np.maximum(after[entries], right)
+        which = np.flatnonzero(after[self.entry])
+        entry, owner = self.entry[which], self.owner[which]
+        place = self.at[which] - self.offsets[owner]
+        return joined(owner, place - before[entry], place + after[entry])
+
+    def groups(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(hash, bytes, segments, starts) of each repeat with all its occurrences."""
+        by_entry = np.argsort(self.entry, kind="stable")
+        bounds = np.searchsorted(self.entry[by_entry], np.arange(len(self.first) + 1))
+        for left, right, entries in self.repeats():
+            which = np.concatenate([by_entry[bounds[e] : bounds[e + 1]] for e in entries])
+            start, owner = self.at[which] - left, self.owner[which]
+            code = self.hashes.of(start[:1], start[:1] + left + right).view(np.int64)[0]
+            yield int(code), left + right, owner, start - self.offsets[owner]
 
 
 def joined(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,73 +200,128 @@ def joined(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nd
 
 
 def text_segments(texts: DataFrame, length: int) -> DataFrame:
-    """The segments of all texts; ``one`` and ``other`` differ within an anchor as soon as it occurs twice."""
+    """The segments of all texts, long texts piece by piece."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(1))
             for i in np.flatnonzero(np.diff(offsets) >= length):
-                anchor, first, count, twice = segments(data[offsets[i] : offsets[i + 1]], length)
-                digest = pa.repeat(batch.column(0)[int(i)], len(anchor))
-                yield pa.RecordBatch.from_arrays([digest, *map(pa.array, (anchor, first, count, twice))], ["digest", "anchor", "first", "windows", "twice"])
+                for a in range(int(offsets[i]), int(offsets[i + 1]) - length + 1, PIECE):
+                    anchor, first, *others = segments(data[a : min(a + PIECE + length - 1, offsets[i + 1])], length)
+                    digest = pa.repeat(batch.column(0)[int(i)], len(anchor))
+                    columns = [digest, *map(pa.array, (anchor, first + a - offsets[i], *others))]
+                    yield pa.RecordBatch.from_arrays(columns, ["digest", "anchor", "first", "windows", "code", "twice"])
 
-    return texts.select("digest", "text").mapInArrow(cut, "digest string, anchor long, first long, windows long, twice boolean")
+    return texts.select("digest", "text").mapInArrow(cut, "digest string, anchor long, first long, windows long, code long, twice boolean")
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFrame:
-    """``digest``, ``start`` and ``end`` of all strings of at least ``length`` bytes that occur again.
+def shared_segments(texts: DataFrame, length: int, group: int) -> tuple[DataFrame, DataFrame]:
+    """Segments whose anchor occurs again, and the bytes of those that are compared: one of all equal ones.
 
-    ``texts`` has each different text once, with its ``digest``.
+    In the first table, ``segment`` names the one that is compared and ``copied`` says
+    whether there are others like it.
     """
     found = stored(text_segments(texts, length))
     place = F.xxhash64("digest", "first")
     anchors = found.groupBy("anchor").agg(F.min(place).alias("one"), F.max(place).alias("other"), F.max("twice").alias("twice"), F.count("*").alias("n"))
     anchors = anchors.where("twice or one <> other").select("anchor", (F.col("n") > group).alias("crowded"))
-    wanted = found.join(anchors, "anchor").groupBy("digest").agg(F.collect_list(F.struct("anchor", "first", "windows", "crowded")).alias("segments"))
+    again = stored(found.join(anchors, "anchor").select("digest", "anchor", "first", "windows", "code", "crowded", place.alias("place")))
+    alike = ["anchor", "code", "windows"]
+    copies = again.groupBy(alike).agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    again = again.join(copies, alike, "left").withColumns({"segment": F.coalesce("kept", "place"), "copied": F.col("kept").isNotNull()})
+    fields = ["segment", "anchor", "crowded", "copied"]
+    wanted = again.where("segment = place").groupBy("digest").agg(F.collect_list(F.struct(*fields, "first", "windows")).alias("segments"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column(1))
-            for digest, begin, own in zip(batch.column(0), offsets[:-1].tolist(), batch.column(2).to_pylist(), strict=True):
+            data, offsets = utf8(batch.column(0))
+            for begin, own in zip(offsets[:-1].tolist(), batch.column(1).to_pylist(), strict=True):
                 parts = [data[begin + s["first"] : begin + s["first"] + s["windows"] + length - 1].tobytes() for s in own]
-                columns = [pa.array([s[c] for s in own]) for c in ("anchor", "first", "crowded")]
-                yield pa.RecordBatch.from_arrays([pa.repeat(digest, len(own)), *columns, pa.array(parts, pa.binary())], ["digest", "anchor", "first", "crowded", "part"])
+                yield pa.RecordBatch.from_arrays([*(pa.array([s[c] for s in own]) for c in fields), pa.array(parts, pa.binary())], [*fields, "part"])
 
-    parts = texts.join(wanted, "digest").select("digest", "text", "segments").mapInArrow(extract, "digest string, anchor long, first long, crowded boolean, part binary")
-    parts = stored(parts)
+    parts = texts.join(wanted, "digest").select("text", "segments").mapInArrow(extract, "segment long, anchor long, crowded boolean, copied boolean, part binary")
+    return again.select("digest", "first", "windows", "segment", "copied"), stored(parts)
+
+
+def by_anchor(parts: DataFrame, length: int, step: Callable[[SharedAnchors, np.ndarray], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``step`` makes of the segments that share anchors, and of their names."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["anchor"]):
             data, offsets = utf8(table["part"])
-            anchors, first, digests = table["anchor"].to_numpy(), table["first"].to_numpy(), table["digest"].combine_chunks()
+            anchors, names, copied = (table[c].to_numpy() for c in ("anchor", "segment", "copied"))
             edges = np.append(np.flatnonzero(np.diff(anchors)) + 1, len(anchors))
             a = 0
             while a < len(anchors):  # as many whole groups at once as make up a small part
                 b = int(edges[min(np.searchsorted(offsets[edges], offsets[a] + PART_BYTES // 2), len(edges) - 1)])
-                which, start, end = repeats(anchors[a:b], data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length)
-                which += a
-                yield pa.RecordBatch.from_arrays([digests.take(pa.array(which)), pa.array(first[which] + start), pa.array(first[which] + end)], ["digest", "start", "end"])
+                shared = SharedAnchors(anchors[a:b], copied[a:b], data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length)
+                yield from step(shared, names[a:b])
                 a = b
 
-    spans = "digest string, start long, end long"
-    dealt = parts.where("not crowded").select("anchor", "digest", "first", "part").repartition("anchor").sortWithinPartitions("anchor")
+    dealt = parts.where("not crowded").select("anchor", "segment", "copied", "part").repartition("anchor").sortWithinPartitions("anchor")
+    return dealt.mapInArrow(match, schema)
+
+
+def crowded_windows(parts: DataFrame, length: int) -> DataFrame:
+    """``segment``, ``start`` and hash of each repeated window under a crowded anchor; equal ones are combined before they are sent."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_parts(batch.column(2)):
-                hashes, names = RangeHashes(data), batch.column(0)[rows]
+                hashes, names, copied = RangeHashes(data), batch.column(0)[rows], batch.column(1)[rows]
                 for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
                     at = np.arange(a, b - length + 1)
-                    first = batch.column(1)[rows.start + i].as_py()
                     codes = [pa.array(hashes.of(at, at + half).view(np.int64)) for half in (length, length - ANCHOR)]
-                    yield pa.RecordBatch.from_arrays([pa.repeat(names[i], len(at)), pa.array(at - a + first), *codes], ["digest", "start", "code", "code_b"])
-
-    # A crowded anchor: windows are counted, which combines equal ones before they are sent.
-    each = parts.where("crowded").select("digest", "first", "part").mapInArrow(windows, "digest string, start long, code long, code_b long")
-    place = F.xxhash64("digest", "start")
-    common = each.groupBy("code", "code_b").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one <> other").select("code", "code_b")
-    crowded = each.join(common, ["code", "code_b"]).select("digest", "start", (F.col("start") + length).alias("end"))
-    return dealt.mapInArrow(match, spans).unionByName(crowded)
+                    columns = [pa.repeat(names[i], len(at)), pa.repeat(copied[i], len(at)), pa.array(at - a), *codes]
+                    yield pa.RecordBatch.from_arrays(columns, ["segment", "copied", "start", "code", "code_b"])
+
+    each = parts.where("crowded").select("segment", "copied", "part").mapInArrow(windows, "segment long, copied boolean, start long, code long, code_b long")
+    place = F.xxhash64("segment", "start")
+    common = each.groupBy("code", "code_b").agg(F.min(place).alias("one"), F.max(place).alias("other"), F.max("copied").alias("copied"))
+    return each.drop("copied").join(common.where("copied or one <> other").select("code", "code_b"), ["code", "code_b"]).select("segment", "start", "code")
+
+
+def repeated_spans(texts: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFrame:
+    """``digest``, ``start`` and ``end`` of all strings of at least ``length`` bytes that occur again.
+
+    ``texts`` has each different text once, with its ``digest``.
+    """
+    again, parts = shared_segments(texts, length, group)
+
+    def spans(shared: SharedAnchors, names: np.ndarray) -> Iterator[pa.RecordBatch]:
+        which, start, end = shared.spans()
+        yield pa.RecordBatch.from_arrays([pa.array(names[which]), pa.array(start), pa.array(end)], ["segment", "start", "end"])
+
+    found = by_anchor(parts, length, spans, "segment long, start long, end long")
+    found = found.unionByName(crowded_windows(parts, length).select("segment", "start", (F.col("start") + length).alias("end")))
+    single = again.where("not copied").join(found, "segment").select("digest", F.col("first") + F.col("start"), F.col("first") + F.col("end"))
+    # Segments with copies are repeats as they are.
+    return again.where("copied").select("digest", F.col("first").alias("start"), (F.col("first") + F.col("windows") + length - 1).alias("end")).union(single)
+
+
+def repeat_groups(documents: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFrame:
+    """All occurrences of the maximal repeats of at least ``length`` bytes.
+
+    Returns ``repeat`` (a hash of the string), ``n_bytes``, ``doc_id`` and ``start`` (in
+    UTF-8 bytes), one row for each occurrence. A repeat is maximal if its occurrences
+    differ in the next byte on both sides. One with several anchors is listed in parts
+    that overlap, one for each anchor, and under an anchor with over ``group`` segments
+    it is listed as windows of ``length`` bytes; each part has all its own occurrences.
+    Equal texts are compared once: copies of a document are listed with the repeats
+    that it shares with other texts or holds twice. Null counts as empty.
+    """
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.sha1("text"))
+    again, parts = shared_segments(texts.select("digest", "text").dropDuplicates(["digest"]), length, group)
+
+    def groups(shared: SharedAnchors, names: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for code, size, which, start in shared.groups():
+            columns = [pa.repeat(code, len(which)), pa.repeat(size, len(which)), pa.array(names[which]), pa.array(start)]
+            yield pa.RecordBatch.from_arrays(columns, ["repeat", "n_bytes", "segment", "start"])
+
+    found = by_anchor(parts, length, groups, "repeat long, n_bytes long, segment long, start long")
+    windows = crowded_windows(parts, length).select(F.col("code").alias("repeat"), F.lit(length).cast("long").alias("n_bytes"), "segment", "start")
+    places = found.unionByName(windows).join(again, "segment").select("repeat", "n_bytes", "digest", (F.col("first") + F.col("start")).alias("start")).distinct()
+    return places.join(texts.select("digest", "doc_id"), "digest").select("repeat", "n_bytes", "doc_id", "start")
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFrame:
