@@ -4,12 +4,17 @@ from tillbook.streaming.batch_table import BatchTable
 from tillbook.streaming.jobs import (
     HOURLY_VOLUME_SQL,
     LOYALTY_POINTS_SQL,
+    OVERDUE_ORDERS_SQL,
     hourly_volume,
     hourly_volume_stream,
     hourly_volume_stream_at,
     latest_ratings,
     loyalty_points_stream,
     loyalty_points_stream_at,
+    ordered_stream,
+    overdue_orders,
+    overdue_orders_stream_at,
+    pickups_stream,
     points_per_customer,
     ratings_upsert_stream,
     ratings_upsert_stream_at,
@@ -20,9 +25,10 @@ from tillbook.streaming.jobs import (
 )
 
 __all__ = [
-    "HOURLY_VOLUME_SQL", "LOYALTY_POINTS_SQL", "BatchTable", "hourly_volume", "hourly_volume_stream",
+    "HOURLY_VOLUME_SQL", "LOYALTY_POINTS_SQL", "OVERDUE_ORDERS_SQL", "BatchTable", "hourly_volume", "hourly_volume_stream",
     "hourly_volume_stream_at", "latest_ratings", "loyalty_points_stream",
-    "loyalty_points_stream_at", "points_per_customer",
+    "loyalty_points_stream_at", "ordered_stream", "overdue_orders",
+    "overdue_orders_stream_at", "pickups_stream", "points_per_customer",
     "ratings_upsert_stream", "ratings_upsert_stream_at", "read_stream", "run_until_caught_up",
     "runner_orders_stream", "runner_orders_stream_at",
 ]
