@@ -44,3 +44,14 @@ def test_report_runs_store_every_answer(spark, sf0001):
     assert {r.pizza_name: r.pizzas for r in store.read("answer_items_by_type").collect()} == Counter(names[r.pizza_id] for r in delivered if r.pizza_id in names)
     assert store.read("answer_max_order_size").first()[0] == max(Counter(r.order_id for r in delivered).values())
     assert store.read("answer_both_changes").first()[0] == sum(listed(r.exclusions) and listed(r.extras) for r in delivered)
+
+
+def test_delivery_report_parses_and_joins_once(spark, sf0001):
+    reports.delivery_report_run(spark, sf0001)
+    store = TableStore.shared(spark, "delivery_report", sf0001)
+    tables = (*DELIVERY_TABLES, "customer_orders_clean", "runner_orders_clean", "delivered_pizzas", "orders", "answer_ratings")
+    loaded = {name: store.read(name) for name in tables}
+    for _, table, answer in reports.DELIVERY_QUESTIONS:
+        plan = answer(loaded)._jdf.queryExecution().optimizedPlan().toString()
+        assert "RLIKE" not in plan, table  # pickup times are parsed by shape
+        assert "LeftSemi" not in plan, table

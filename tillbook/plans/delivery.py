@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions import id_list, weekday_name
-from tillbook.plans.cleaning import clean_runner_orders, duckdb_id_list, with_clean_courier_view
+from tillbook.functions import weekday_name
+from tillbook.plans.cleaning import clean_runner_orders, duckdb_id_list, ids_in, with_clean_courier_view
 from tillbook.sources import SourceTables
 
 _EMPTY_TEXT = ("null", "")
@@ -295,32 +295,26 @@ def _delivered_flags(runner_orders: DataFrame) -> DataFrame:
                     "distance_km", "cancellation"))
 
 
-def delivered_pizzas(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Cleaned pizza rows whose order's cleaned courier record has a pickup time."""
-    return orders.join(deliveries.filter(F.col("pickup_time").isNotNull()), "order_id", "left_semi")
-
-
-def delivered_by_type(orders: DataFrame, deliveries: DataFrame, pizza_names: DataFrame) -> DataFrame:
-    """Delivered pizzas of each name, from the cleaned tables."""
-    counts = delivered_pizzas(orders, deliveries).groupBy("pizza_id").agg(F.count(F.lit(1)).alias("pizzas"))
+def delivered_by_type(pizzas: DataFrame, pizza_names: DataFrame) -> DataFrame:
+    """Pizzas of each name among delivered pizza rows."""
+    counts = pizzas.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("pizzas"))
     return counts.join(pizza_names, "pizza_id").groupBy("pizza_name").agg(F.sum("pizzas").alias("pizzas"))
 
 
-def largest_delivery(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The most pizzas in one delivered order, from the cleaned tables."""
-    counts = delivered_pizzas(orders, deliveries).groupBy("order_id").agg(F.count(F.lit(1)).alias("pizzas"))
-    return counts.agg(F.max("pizzas").alias("max_pizzas"))
+def largest_delivery(orders: DataFrame) -> DataFrame:
+    """The most pizzas in one delivered order of the order roll-up."""
+    return orders.filter("delivered").agg(F.max("pizza_count").alias("max_pizzas"))
 
 
-def both_changes_clean(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Delivered pizzas with exclusions and extras, from the cleaned tables."""
+def both_changes_clean(pizzas: DataFrame) -> DataFrame:
+    """Pizzas with exclusions and extras among delivered, cleaned pizza rows."""
     both = (F.size("exclusions") > 0) & (F.size("extras") > 0)
-    return delivered_pizzas(orders, deliveries).agg(F.count_if(both).alias("pizzas"))
+    return pizzas.agg(F.count_if(both).alias("pizzas"))
 
 
 def change_summary_clean(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Per ordering customer, delivered pizzas with and without a parsed change, zero-filled."""
-    changed = (F.size(id_list(F.col("exclusions"))) > 0) | (F.size(id_list(F.col("extras"))) > 0)
+    changed = (F.size(ids_in(customer_orders, "exclusions")) > 0) | (F.size(ids_in(customer_orders, "extras")) > 0)
     per_order = (customer_orders.groupBy("order_id", "customer_id")
                  .agg(F.count_if(~changed).alias("unchanged"), F.count_if(changed).alias("changed")))
     flag = F.coalesce(F.col("delivered"), F.lit(False))
@@ -357,7 +351,7 @@ def daily_summary(customer_orders: DataFrame, runner_orders: DataFrame,
 def customer_profile(customer_orders: DataFrame, runner_orders: DataFrame,
                      pizza_prices: DataFrame) -> DataFrame:
     """One row per delivery customer: orders, pizzas, deliveries, changes, distance, spend."""
-    changed = (F.size(id_list(F.col("exclusions"))) > 0) | (F.size(id_list(F.col("extras"))) > 0)
+    changed = (F.size(ids_in(customer_orders, "exclusions")) > 0) | (F.size(ids_in(customer_orders, "extras")) > 0)
     per_order = (customer_orders.join(pizza_prices.select("pizza_id", "price"), "pizza_id", "left")
                  .groupBy("order_id", "customer_id")
                  .agg(F.count(F.lit(1)).alias("pizzas"),

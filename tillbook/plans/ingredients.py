@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tillbook.functions import id_list
 from tillbook.operators import top_with_ties
 from tillbook.plans.cleaning import (
-    delivered_orders,
+    delivered_pizzas,
     duckdb_id_list,
+    ids_in,
     recipe_lists,
     with_clean_courier_view,
 )
@@ -97,8 +98,8 @@ def order_label(customer_orders: DataFrame, pizza_names: DataFrame,
     null when the pizza has no name.
     """
     names = F.col(_NAMES)
-    excl = _names(id_list(F.col("exclusions")), names)
-    extra = _names(id_list(F.col("extras")), names)
+    excl = _names(ids_in(customer_orders, "exclusions"), names)
+    extra = _names(ids_in(customer_orders, "extras"), names)
 
     def part(prefix: str, arr: Column) -> Column:
         return F.when(F.size(arr) > 0, F.concat(F.lit(prefix), F.array_join(arr, ", "))).otherwise("")
@@ -140,19 +141,21 @@ def order_list(customer_orders: DataFrame, pizza_names: DataFrame, pizza_recipes
             .withColumn("_plain", F.array_join(F.transform("_base", lambda e: e["n"]), ", ")))
     rows = (with_topping_names(customer_orders.join(dims, "pizza_id", "left"), pizza_toppings)
             .select("order_id", "pizza_id", "pizza_name", "_base", "_plain", F.col(_NAMES),
-                    id_list(F.col("exclusions")).alias("_excl"), id_list(F.col("extras")).alias("_extra")))
+                    ids_in(customer_orders, "exclusions").alias("_excl"), ids_in(customer_orders, "extras").alias("_extra")))
     changed = (F.size("_excl") > 0) | (F.size("_extra") > 0)
     kept = F.filter("_base", lambda e: ~F.array_contains(F.col("_excl"), e["id"]))
     rows = rows.withColumn(
         "_all", F.when(changed & F.col("pizza_name").isNotNull(),
-                       F.array_sort(F.concat(kept, _named_items(F.col("_extra"), F.col(_NAMES))))))
+                       F.sort_array(F.concat(kept, _named_items(F.col("_extra"), F.col(_NAMES))))))
     items = F.col("_all")
 
     def occurrences(e: Column) -> Column:
         return F.size(F.filter(items, lambda x: x["id"] == e["id"]))
 
+    # A recipe names each topping once, so only extras can occur again.
     counted = F.transform(F.array_distinct(items),
-                          lambda e: F.when(occurrences(e) >= 2,
+                          lambda e: F.when(~F.array_contains(F.col("_extra"), e["id"]), e["n"])
+                                     .when(occurrences(e) >= 2,
                                            F.concat(occurrences(e).cast("string"), F.lit("x"), e["n"]))
                                      .otherwise(e["n"]))
     names_only = F.transform(items, lambda e: e["n"])
@@ -165,12 +168,9 @@ def order_list(customer_orders: DataFrame, pizza_names: DataFrame, pizza_recipes
 
 # --- usage ------------------------------------------------------------------------------
 
-def _delivered_combinations(customer_orders: DataFrame, runner_orders: DataFrame,
-                            *keys: Column) -> DataFrame:
-    delivered = delivered_orders(runner_orders).select("order_id")
-    return (customer_orders.join(delivered, "order_id", "left_semi")
-            .groupBy(*keys, "pizza_id", id_list(F.col("exclusions")).alias("excl"),
-                     id_list(F.col("extras")).alias("extra"))
+def _combinations(pizzas: DataFrame, *keys: Column) -> DataFrame:
+    return (pizzas.groupBy(*keys, "pizza_id", ids_in(pizzas, "exclusions").alias("excl"),
+                           ids_in(pizzas, "extras").alias("extra"))
             .agg(F.count(F.lit(1)).alias("_rows")))
 
 
@@ -186,8 +186,12 @@ def _expand_usage(combos: DataFrame, pizza_recipes: DataFrame, pizza_toppings: D
 def usage(customer_orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame,
           pizza_toppings: DataFrame) -> DataFrame:
     """Quantity of each topping in delivered pizzas, most used first."""
-    combos = _delivered_combinations(customer_orders, runner_orders)
-    return (_expand_usage(combos, pizza_recipes, pizza_toppings)
+    return toppings_used(delivered_pizzas(customer_orders, runner_orders), pizza_recipes, pizza_toppings)
+
+
+def toppings_used(pizzas: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """Quantity of each topping in some pizza rows, most used first."""
+    return (_expand_usage(_combinations(pizzas), pizza_recipes, pizza_toppings)
             .orderBy(F.col("quantity").desc(), F.lower("topping_name").asc(), F.col("topping_name"))
             .select("topping_name", "quantity"))
 
@@ -196,7 +200,7 @@ def monthly_usage(customer_orders: DataFrame, runner_orders: DataFrame, pizza_re
                   pizza_toppings: DataFrame) -> DataFrame:
     """Quantity of each topping in delivered pizzas per calendar month of the order."""
     month = F.trunc(F.to_date("order_time"), "month").alias("month")
-    combos = _delivered_combinations(customer_orders, runner_orders, month)
+    combos = _combinations(delivered_pizzas(customer_orders, runner_orders), month)
     return (_expand_usage(combos, pizza_recipes, pizza_toppings, "month")
             .select("month", "topping_name", "quantity"))
 

@@ -11,8 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions import id_list
-from tillbook.plans.cleaning import delivered_orders, with_clean_courier_view
+from tillbook.plans.cleaning import delivered_orders, delivered_pizzas, ids_in, with_clean_courier_view
 from tillbook.sources import SourceTables
 
 # Fee per extra topping and courier pay per kilometre.
@@ -22,28 +21,32 @@ PAY_PER_KM = Decimal("0.30")
 _MONEY = "decimal(19,2)"
 
 
-def _delivered_pizzas(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    return customer_orders.join(delivered_orders(runner_orders).select("order_id"), "order_id", "left_semi")
-
-
 def _zero() -> F.Column:
     return F.lit(0).cast(_MONEY)
 
 
 def revenue(customer_orders: DataFrame, runner_orders: DataFrame, pizza_prices: DataFrame) -> DataFrame:
     """List price of every delivered pizza row; unpriced pizzas add nothing."""
-    return (_delivered_pizzas(customer_orders, runner_orders)
-            .join(pizza_prices.select("pizza_id", "price"), "pizza_id", "inner")
+    return list_price_total(delivered_pizzas(customer_orders, runner_orders), pizza_prices)
+
+
+def list_price_total(pizzas: DataFrame, pizza_prices: DataFrame) -> DataFrame:
+    """List price of some pizza rows; unpriced pizzas add nothing."""
+    return (pizzas.join(pizza_prices.select("pizza_id", "price"), "pizza_id", "inner")
             .agg(F.coalesce(F.sum("price"), _zero()).cast(_MONEY).alias("revenue")))
 
 
 def revenue_with_extras(customer_orders: DataFrame, runner_orders: DataFrame,
                         pizza_prices: DataFrame, extra_fee: Decimal = EXTRA_FEE) -> DataFrame:
     """List price plus ``extra_fee`` per parsed extra id, over delivered priced pizza rows."""
-    extras = F.size(id_list(F.col("extras")))
+    return total_with_extras(delivered_pizzas(customer_orders, runner_orders), pizza_prices, extra_fee)
+
+
+def total_with_extras(pizzas: DataFrame, pizza_prices: DataFrame, extra_fee: Decimal = EXTRA_FEE) -> DataFrame:
+    """List price plus ``extra_fee`` per parsed extra id, over those of some pizza rows that have a price."""
+    extras = F.size(ids_in(pizzas, "extras"))
     total = F.coalesce(F.sum("price"), _zero()) + F.lit(extra_fee) * F.coalesce(F.sum(extras), F.lit(0))
-    return (_delivered_pizzas(customer_orders, runner_orders)
-            .join(pizza_prices.select("pizza_id", "price"), "pizza_id", "inner")
+    return (pizzas.join(pizza_prices.select("pizza_id", "price"), "pizza_id", "inner")
             .agg(total.cast(_MONEY).alias("revenue")))
 
 
@@ -51,10 +54,16 @@ def net_profit(customer_orders: DataFrame, runner_orders: DataFrame, pizza_price
                per_km: Decimal = PAY_PER_KM) -> DataFrame:
     """Revenue, courier pay (``per_km`` per parsed km, each delivered order once) and profit."""
     ordered = customer_orders.select("order_id").distinct()
-    km = (delivered_orders(runner_orders).join(ordered, "order_id", "left_semi")
-          .agg(F.coalesce(F.sum("distance_km"), _zero()).alias("km")))
+    driven = delivered_orders(runner_orders).join(ordered, "order_id", "left_semi")
+    return profit(delivered_pizzas(customer_orders, runner_orders), driven, pizza_prices, per_km)
+
+
+def profit(pizzas: DataFrame, deliveries: DataFrame, pizza_prices: DataFrame,
+           per_km: Decimal = PAY_PER_KM) -> DataFrame:
+    """Revenue of delivered pizza rows, courier pay for ``deliveries`` (one row each) and profit."""
+    km = deliveries.agg(F.coalesce(F.sum("distance_km"), _zero()).alias("km"))
     pay = F.round(F.lit(per_km) * km.scalar(), 2).cast(_MONEY)
-    return (revenue(customer_orders, runner_orders, pizza_prices)
+    return (list_price_total(pizzas, pizza_prices)
             .select("revenue", pay.alias("runner_pay"))
             .withColumn("profit", (F.col("revenue") - F.col("runner_pay")).cast(_MONEY)))
 

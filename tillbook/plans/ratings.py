@@ -73,11 +73,15 @@ WHERE r.rating IS NULL OR r.rating NOT BETWEEN 1 AND 5 OR c.order_id IS NULL OR
 def delivery_report(customer_orders: DataFrame, runner_orders: DataFrame,
                     ratings: DataFrame) -> DataFrame:
     """One row per delivered order with pizza rows: customer, courier, rating, times, speed."""
-    rated = latest_valid_ratings(ratings, runner_orders).select("order_id", "rating")
+    return rated_deliveries(order_rollup(customer_orders, runner_orders), latest_valid_ratings(ratings, runner_orders))
+
+
+def rated_deliveries(orders: DataFrame, latest: DataFrame) -> DataFrame:
+    """The delivery report of an order roll-up, with each order's latest valid rating."""
     speed = F.try_divide(F.col("distance_km").cast("double") * 60.0,
                          F.when(F.col("duration_min") != 0, F.col("duration_min")).cast("double"))
-    return (order_rollup(customer_orders, runner_orders).filter(F.col("delivered"))
-            .join(rated, "order_id", "left")
+    return (orders.filter(F.col("delivered"))
+            .join(latest.select("order_id", "rating"), "order_id", "left")
             .select("customer_id", "order_id", "runner_id", "rating", "order_time", "pickup_time",
                     minutes_between(F.col("order_time"), F.col("pickup_time")).alias("pickup_minutes"),
                     "duration_min", speed.alias("speed_kmh"), "pizza_count"))
