@@ -17,6 +17,9 @@ from tillbook.llm.near_duplicates import without_near_duplicates
 from tillbook.llm.packing import packed_documents
 from tillbook.llm.storage import stored
 
+#: Words that a worker remembers while it packs; its memory also has to do for the stages before.
+REMEMBERED = 100_000
+
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in some language; those without a letter go.
@@ -49,7 +52,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 4096 tokens."""
-    return packed_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    return packed_documents(docs, tokenizer_file("word_bpe_49k.json"), REMEMBERED)
 
 
 STAGES = [

@@ -12,11 +12,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from tillbook.llm.batches import step_cache
+
 #: Words that a Python worker remembers, and words with marks after them, which take less work to put together.
 #: The first ones to come are mostly the frequent ones, so they stay.
 CACHED_PIECES, CACHED_MARKED = 400_000, 120_000
@@ -37,7 +38,7 @@ def tokenizer_json(path: str) -> str:
         return file.read()
 
 
-@lru_cache(maxsize=2)
+@step_cache(2)
 def encoder(definition: str, remembered: int = CACHED_PIECES) -> PieceEncoder:
     """This worker's encoder for a tokenizer, kept from task to task; it remembers so many words."""
     return PieceEncoder(definition, remembered)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import map_batches
-from tillbook.llm.encoding import encoder, in_groups, tokenizer_file, tokenizer_json
+from tillbook.llm.encoding import CACHED_PIECES, encoder, in_groups, tokenizer_file, tokenizer_json
 from tillbook.llm.storage import stored
 
 #: Groups in which the pieces of one length are numbered.
@@ -119,17 +119,18 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
     return placed.select(*same, (F.col("rank") + F.col("place.shift")).alias("sequence_id"), F.col("place.offset").alias("offset"))
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, longest: int = 4096) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, longest: int = 4096, remembered: int = CACHED_PIECES) -> DataFrame:
     """The ids of every whole text and the end id, cut into pieces of ``longest`` where there are more.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
     ``length``, ``ids`` and ``ids_crc32``, the unsigned crc32 of the ids as little-endian
-    32-bit integers. A null text counts as empty: one piece with the end id.
+    32-bit integers. A null text counts as empty: one piece with the end id. Each worker
+    remembers the ids of ``remembered`` words: fewer take less memory and more time.
     """
     source = documents.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = encoder(source.value)
+        worker = encoder(source.value, remembered)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in in_groups(texts):
@@ -153,14 +154,14 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, longest:
     return map_batches(documents.select("doc_id", "text"), encode, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
-def packed_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
+def packed_documents(documents: DataFrame, tokenizer: str, remembered: int = CACHED_PIECES) -> DataFrame:
     """Where each piece of ``documents`` goes in sequences of 4096 tokens.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset``. Texts are encoded once; only their pieces'
     lengths and checksums are stored and shuffled.
     """
-    return pack(stored(token_pieces(documents, tokenizer).drop("ids")))
+    return pack(stored(token_pieces(documents, tokenizer, remembered=remembered).drop("ids")))
 
 
 def packed_documents_at(spark: SparkSession, folder: str) -> DataFrame:
