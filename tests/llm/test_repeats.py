@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from tillbook.llm.repeats import repeat_groups, segments, without_repeats
+from tillbook.llm.hashing import RangeHashes
+from tillbook.llm.repeats import ANCHOR, SharedAnchors, repeat_groups, segments, without_repeats
 
 
 def expected(texts, length):
@@ -100,3 +102,20 @@ def test_millions_of_one_letter(spark, prose):
     rows = [(0, "a" * 20_000_000), (1, prose(100, 1) + "b" * 500), (2, prose(400_000, 2)), (3, "abc" * 1_000_000)]
     got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: len(r.kept) for r in got} == {0: 0, 1: len(prose(100, 1)), 2: len(rows[2][1]), 3: 0}
+
+
+def test_removal_takes_no_step_for_each_maximal_repeat(prose):
+    core, before, n = prose(40, 1)[:100].encode(), prose(200, 2).encode(), 120
+    texts = [bytes([128 + i]) + before[len(before) - i // 2 :] + core + bytes([128 + i]) for i in range(n)]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    anchor = RangeHashes(np.frombuffer(core, np.uint8)).of(slice(0, 1), slice(ANCHOR, ANCHOR + 1)).view(np.int64)
+    shared = SharedAnchors(np.repeat(anchor, n), np.zeros(n, bool), data, offsets, 100)
+    steps = []
+    sys.setprofile(lambda frame, event, _: steps.append(event) if event == "c_call" else None)
+    try:
+        which, start, end = shared.spans()
+    finally:
+        sys.setprofile(None)
+    assert (end - start).tolist() == [100 + i // 2 for i in range(n)] and which.tolist() == list(range(n))
+    assert len(list(shared.repeats())) == n // 2
+    assert len(steps) < 3 * n
