@@ -34,6 +34,19 @@ def test_ids_equal_the_librarys_on_random_characters(tokenizer_dir, name):
     assert own.counts(texts, {}) == list(map(len, expected))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_reach_the_tokenizer_together(tokenizer_dir, monkeypatch, name):
+    path = os.path.join(tokenizer_dir, name)
+    own, plain = PieceEncoder(tokenizer_json(path)), Tokenizer.from_file(path)
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("aeinorstéßÜ", k=rng.randint(1, 12))) + rng.choice(["", "", ".", ",", "!!", "-"])
+    texts = ["".join(word() + rng.choice("   \n") for _ in range(200)) + "end" for _ in range(20)]
+    encode, given = own.encode, []
+    monkeypatch.setattr(own, "encode", lambda some: given.extend(some) or encode(some))
+    assert [x.tolist() for x in own.ids(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(given) < 50  # of some 4,000 different words
+
+
 def test_counts(odd_documents, no_documents, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)

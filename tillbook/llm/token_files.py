@@ -23,6 +23,8 @@ from tillbook.llm.storage import shared_folder
 
 #: Words that a worker remembers, some 200 bytes each: more than elsewhere, since encoding is most of the work here.
 REMEMBERED = 1_000_000
+#: Characters that are encoded at once, each different piece of them being looked up once.
+GROUP = 1 << 22
 #: Version 2 pages delta-encode integers that have no dictionary. The dictionary
 #: must hold a whole vocabulary of 4-byte ids.
 FILE_OPTIONS = {
@@ -51,7 +53,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
         worker = encoder(source.value, REMEMBERED)
         for batch in batches:
             texts = batch.column(2).to_pylist()
-            for a, b in in_groups(texts):
+            for a, b in in_groups(texts, GROUP):
                 ids = [np.append(x, np.uint32(end_id)).astype(np.int32) for x in worker.ids(texts[a:b])]
                 sizes = np.array([len(x) for x in ids], np.int32)
                 offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
